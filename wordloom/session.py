@@ -53,3 +53,10 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the work folder, for one run's outputs."""
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpointed(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage,
+    so a lost executor does not force recomputing the whole plan."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
