@@ -61,6 +61,8 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 def _py(v):
     import datetime
 
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, datetime.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
