@@ -1,0 +1,52 @@
+"""Parquet tables partitioned by a hash bucket of their key, updated in place
+one bucket at a time.
+
+A rewrite goes through Spark's dynamic partition overwrite, which replaces
+only the partitions present in the new data. So that a bucket whose last
+row goes away is still replaced, every rewritten bucket also receives one
+placeholder row whose key is null; readers skip those rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wordloom.session import fresh_path
+
+BUCKET = "bucket"
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Create or replace the whole table from ``df`` (which has ``bucket``)."""
+    df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+def replace_buckets(spark: SparkSession, path: str, rows: DataFrame, touched: list[int], key: str) -> None:
+    """Make the buckets ``touched`` of ``path`` hold exactly ``rows``.
+
+    ``rows`` are staged in a separate folder first, so the overwrite never
+    reads the folder it replaces.
+    """
+    if not touched:
+        return
+    schema = rows.schema
+    markers = spark.createDataFrame([(int(b),) for b in touched], f"{BUCKET} int").select(
+        *[(F.col(BUCKET) if f.name == BUCKET else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema])
+    staging = fresh_path(spark, "bucket-staging")
+    rows.unionByName(markers).repartition(BUCKET).write.partitionBy(BUCKET).parquet(staging)
+    (spark.read.parquet(staging).repartition(BUCKET).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+
+
+def read_table(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The rows of the table, placeholders skipped."""
+    return spark.read.parquet(path).where(F.col(key).isNotNull())
+
+
+def read_or_none(spark: SparkSession, path: str, key: str) -> DataFrame | None:
+    try:
+        return read_table(spark, path, key)
+    except AnalysisException:
+        return None

@@ -1,12 +1,12 @@
-"""Keyed upserts into parquet tables partitioned by a bucket column."""
+"""Keyed upserts into bucket-partitioned parquet tables, for stream sinks."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.session import fresh_path
+from wordloom.sources import bucketed
 
 DEFAULT_BUCKETS = 64
 
@@ -15,37 +15,25 @@ def key_bucket(keys: list[str], buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def read_or_none(spark: SparkSession, path: str, key: str) -> DataFrame | None:
+    return bucketed.read_or_none(spark, path, key)
 
 
-def upsert(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], bucket: Column | None = None,
-           drop_where: Column | None = None) -> None:
-    """Replace the rows of ``path`` whose ``keys`` appear in ``rows`` by
-    those rows; rows matching ``drop_where`` are deleted instead. Only the
-    buckets that ``rows`` touch are rewritten, staged through a separate
-    folder so the rewrite never reads what it replaces.
-    """
+def upsert(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], bucket: Column | None = None) -> None:
+    """Replace the rows of ``path`` whose ``keys`` appear in ``rows`` by those
+    rows, rewriting only the buckets that ``rows`` touch. Setting values
+    (rather than adding to them) makes a replayed batch harmless."""
     bucket = key_bucket(keys) if bucket is None else bucket
-    incoming = rows.withColumn("bucket", bucket)
     staging_in = fresh_path(spark, "upsert-in")
-    incoming.write.parquet(staging_in)
+    rows.withColumn("bucket", bucket).write.parquet(staging_in)
     incoming = spark.read.parquet(staging_in)
     touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
     if not touched:
         return
-    current = read_or_none(spark, path)
+    current = bucketed.read_or_none(spark, path, keys[0])
     if current is not None:
         kept = current.where(F.col("bucket").isin(touched)).join(incoming.select(*keys), keys, "left_anti")
         merged = kept.unionByName(incoming.select(*kept.columns))
     else:
         merged = incoming
-    if drop_where is not None:
-        merged = merged.where(~drop_where)
-    staging = fresh_path(spark, "upsert-out")
-    merged.repartition("bucket").write.partitionBy("bucket").parquet(staging)
-    (spark.read.parquet(staging).repartition("bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+    bucketed.replace_buckets(spark, path, merged, touched, keys[0])
