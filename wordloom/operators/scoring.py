@@ -79,16 +79,17 @@ def inverse_document_frequency(docs: DataFrame, total_documents: int | None = No
     return document_frequency(docs, text_col).select("term", idf_of("df", total).alias("idf"))
 
 
-def tfidf_join(tf: DataFrame, idf: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def tfidf_join(tf: DataFrame, idf: DataFrame, id_col: str = "doc_id", idf_unique: bool = False) -> DataFrame:
     """``term, doc_id, tfidf`` for every TF row (left join on the exact term).
 
     A term without an IDF row scores 0; several IDF rows of one term count
     once, with the largest value. IDF terms without TF rows give nothing.
     The join strategy is left to the optimizer: the vocabulary grows with the
     corpus, so the IDF side is broadcast only when adaptive execution measures
-    it small.
+    it small. ``idf_unique=True`` skips the per-term reduction when the IDF
+    rows are known to hold each term once (as computed here).
     """
-    best = idf.groupBy("term").agg(F.max("idf").alias("idf"))
+    best = idf.select("term", "idf") if idf_unique else idf.groupBy("term").agg(F.max("idf").alias("idf"))
     joined = tf.join(best, "term", "left")
     extra = [c for c in tf.columns if c not in ("term", id_col, "tf")]
     return joined.select("term", id_col, (F.col("tf") * F.coalesce(F.col("idf"), F.lit(0.0))).alias("tfidf"), *extra)
@@ -116,7 +117,7 @@ def tfidf_top_documents(docs: DataFrame, k: int = DEFAULT_TOP_K, total_documents
     """
     top = top_documents_per_term(term_frequency(docs, text_col, id_col), k, id_col)
     idf = inverse_document_frequency(docs, total_documents, text_col)
-    scored = tfidf_join(top.select("term", id_col, "tf", "rank"), idf, id_col)
+    scored = tfidf_join(top.select("term", id_col, "tf", "rank"), idf, id_col, idf_unique=True)
     return scored.select("term", id_col, "tfidf", "rank")
 
 
@@ -125,7 +126,7 @@ def document_weights(docs: DataFrame, text_col: str = "body", id_col: str = "doc
     """``term, doc_id, weight``: tf * idf for every document row and distinct term."""
     tf = term_frequency(docs, text_col, id_col)
     idf = inverse_document_frequency(docs, total_documents, text_col)
-    return tfidf_join(tf, idf, id_col).withColumnRenamed("tfidf", "weight")
+    return tfidf_join(tf, idf, id_col, idf_unique=True).withColumnRenamed("tfidf", "weight")
 
 
 def top_terms_per_document(docs: DataFrame, k: int = DEFAULT_TOP_K, text_col: str = "body",

@@ -55,7 +55,7 @@ def documents_at(spark: SparkSession, input_path: str, input_format: str = "parq
         docs = text_files.read_documents(spark, input_path).select("doc_id", F.col("text").alias("body"))
     else:
         raise ValueError(f"unknown input format {input_format!r}")
-    return spread(docs)
+    return spread(docs, ("doc_id",))
 
 
 def write_term_frequency(docs: DataFrame, output_path: str) -> None:
@@ -113,7 +113,7 @@ def corpus_to_tfidf(lines: DataFrame, out_root: str, k: int = scoring.DEFAULT_TO
     """
     spark = lines.sparkSession
     report = corpus.run_intake(lines, os.path.join(out_root, "intake"))
-    docs = spread(corpus.accepted_documents(spark, report).select("doc_id", F.col("text").alias("body")))
+    docs = spread(corpus.accepted_documents(spark, report).select("doc_id", F.col("text").alias("body")), ("doc_id",))
     tf_path, idf_path = os.path.join(out_root, "tf"), os.path.join(out_root, "idf")
     write_term_frequency(docs, tf_path)
     write_inverse_document_frequency(docs, idf_path, None, num_parts)

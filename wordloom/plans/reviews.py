@@ -132,7 +132,7 @@ def reviews(spark: SparkSession, root: str) -> DataFrame:
 def review_docs(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     """``doc_id, body`` and ``columns`` of every review record, spread over
     the cluster's cores when the input is under-split."""
-    return spread(reviews(spark, root).select("doc_id", "body", *columns))
+    return spread(reviews(spark, root).select("doc_id", "body", *columns), ("doc_id",))
 
 
 def current_reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -199,7 +199,7 @@ def _idf_table(spark: SparkSession, root: str, docs: DataFrame, total_documents:
 def tfidf_join(spark: SparkSession, root: str) -> DataFrame:
     """Every TF row times its term's IDF: term, doc_id, tfidf."""
     docs = review_docs(spark, root)
-    joined = scoring.tfidf_join(scoring.term_frequency(docs), _idf_table(spark, root, docs))
+    joined = scoring.tfidf_join(scoring.term_frequency(docs), _idf_table(spark, root, docs), idf_unique=True)
     return joined.select("term", "doc_id", presented("tfidf").alias("tfidf"))
 
 
@@ -208,7 +208,7 @@ def tfidf_index(spark: SparkSession, root: str, k: int = scoring.DEFAULT_TOP_K,
     """The per-term index at full precision: term, doc_id, tfidf, rank."""
     docs = review_docs(spark, root)
     top = scoring.top_documents_per_term(scoring.term_frequency(docs), k)
-    scored = scoring.tfidf_join(top, _idf_table(spark, root, docs, total_documents))
+    scored = scoring.tfidf_join(top, _idf_table(spark, root, docs, total_documents), idf_unique=True)
     return scored.select("term", "doc_id", "tfidf", "rank")
 
 

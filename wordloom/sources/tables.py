@@ -25,21 +25,24 @@ def visible(lines: DataFrame, path_col: str = "path") -> DataFrame:
     return lines.where(~is_side_file(path_col))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Repartition an input that arrives in fewer partitions than the cluster
     has cores (a single large unsplittable file), so that tokenizing runs in
     parallel. A well-split input is returned unchanged.
+
+    With ``keys`` the rows are hash-partitioned on them, which is
+    deterministic without the local sort a round-robin repartition needs.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
 def review_bodies(spark: SparkSession, root: str, *extra: str) -> DataFrame:
     """``doc_id, body`` (and ``extra`` columns) of every review record."""
-    return spread(read_table(spark, root, "review_docs").select("doc_id", "body", *extra))
+    return spread(read_table(spark, root, "review_docs").select("doc_id", "body", *extra), ("doc_id",))
 
 
 def count_rows(df: DataFrame) -> int:
