@@ -128,7 +128,7 @@ def stopword_candidates(docs: DataFrame, share_min: float = 0.5, text_col: str =
 
 def term_anomalies(docs: DataFrame, text_col: str = "body") -> DataFrame:
     """``term, df, has_control, has_non_ascii`` for terms holding any code
-    point outside U+0021..U+007E, judged on the stored text.
+    point outside U+0021..U+007E, as stored in the text.
 
     The filter runs before the shuffle, so only unusual terms are counted.
     """

@@ -138,7 +138,7 @@ CORPUS_FILES_TO_TFIDF_SQL = corpus.ON_CORPUS + """,
 accepted AS (
   SELECT doc_id, CAST(NULL AS BIGINT) AS movie_id, CAST(NULL AS INTEGER) AS rating,
          CAST(NULL AS TIMESTAMP) AS ingested_at, text AS body
-  FROM judged WHERE reason IS NULL),""" + _term_ctes("accepted") + """
+  FROM classified WHERE reason IS NULL),""" + _term_ctes("accepted") + """
 SELECT term, doc_id, round(tf * coalesce(idf, 0.0) + 0.0, 6) AS tfidf, rank
 FROM ranked LEFT JOIN idfs USING (term) WHERE rank <= 10"""
 
