@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.text import body_terms
 from wordloom.operators.tokens import explode_runs, explode_values, with_term_runs
+from wordloom.session import checkpointed
 
 DEFAULT_TOP_K = 10
 
@@ -164,13 +165,14 @@ def group_top_terms(docs: DataFrame, group_col: str, k: int = DEFAULT_TOP_K,
     All documents of a group pool their terms: ``n`` sums a term's counts,
     ``max_n`` is the group's largest ``n``, ``N`` counts the groups and ``df``
     the groups containing the term. Counts are aggregated partially before the
-    shuffle, and the final per-group ranking is cut to ``k`` rows per input
-    partition before it moves, so one group holding a large share of all
-    documents does not overload a task.
+    shuffle and stored once (checkpoint) for its three uses, and the final
+    per-group ranking is cut to ``k`` rows per input partition before it
+    moves, so one group holding a large share of all documents does not
+    overload a task.
     """
     grouped = docs.where(F.col(group_col).isNotNull())
     occurrences = explode_values(grouped, body_terms(text_col), "term", (group_col,))
-    counts = occurrences.groupBy(group_col, "term").agg(F.count(F.lit(1)).alias("n"))
+    counts = checkpointed(occurrences.groupBy(group_col, "term").agg(F.count(F.lit(1)).alias("n")))
     largest = counts.groupBy(group_col).agg(F.max("n").alias("max_n"))
     total = grouped.select(F.count_distinct(group_col)).scalar()
     dfs = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
