@@ -32,12 +32,14 @@ def spread(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 
     With ``keys`` the rows are hash-partitioned on them, which is
     deterministic without the local sort a round-robin repartition needs.
+    Twice as many partitions as cores even out documents of unequal length.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
+    target = 2 * cores
+    return df.repartition(target, *keys) if keys else df.repartition(target)
 
 
 def review_bodies(spark: SparkSession, root: str, *extra: str) -> DataFrame:
