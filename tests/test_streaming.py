@@ -75,3 +75,30 @@ def test_change_stream_out_of_order(spark, scratch):
         _run(stream_jobs.start_change_apply(spark, os.path.join(src, "*"), schema, store, ckpt, buckets=4))
     got = {r["doc_id"]: r["body"] for r in document_store.live_documents(spark, store).collect()}
     assert got == {1: "newest"}
+
+
+def test_daily_trending_drops_late_rows_and_resumes(spark, scratch):
+    day = dt.datetime(2024, 3, 1)
+    schema_text = "doc_id long, posted_at timestamp, ingested_at timestamp, body string"
+    batches = [
+        [(1, day, day + dt.timedelta(hours=1), "good film good"), (2, day, day + dt.timedelta(days=2), "film")],
+        [(3, day + dt.timedelta(days=1), day + dt.timedelta(days=1, hours=2), "bad bad"),
+         (4, day, day + dt.timedelta(days=3), "late late late")],
+        [(5, day + dt.timedelta(days=9), day + dt.timedelta(days=9), "much later")],
+    ]
+    src = os.path.join(scratch, "reviews")
+    counts_path, trending = fresh_path(spark, "t-counts"), fresh_path(spark, "t-trend")
+    ckpt = fresh_path(spark, "t-trend-ckpt")
+    schema = spark.createDataFrame([], schema_text).schema
+    for i, rows in enumerate(batches):
+        _drop_file(spark, src, f"b-{i}", rows, schema_text)
+        _run(stream_jobs.start_daily_trending(spark, os.path.join(src, "*"), schema, counts_path, trending, ckpt))
+    emitted_early = {r["day"] for r in stream_jobs.trending_table(spark, trending).collect()}
+    assert emitted_early == {dt.date(2024, 3, 1), dt.date(2024, 3, 2)}
+    stream_jobs.flush_trending(spark, counts_path, trending)
+    got = sorted(tuple(r) for r in stream_jobs.trending_table(spark, trending).collect())
+    assert got == [
+        (dt.date(2024, 3, 1), 1, "film", 2), (dt.date(2024, 3, 1), 2, "good", 2),
+        (dt.date(2024, 3, 2), 1, "bad", 2),
+        (dt.date(2024, 3, 10), 1, "later", 1), (dt.date(2024, 3, 10), 2, "much", 1),
+    ]
