@@ -188,3 +188,28 @@ def test_document_vector_norm(spark):
     assert got[3] == (0, 0.0)
     assert got[1][0] == 2
     assert got[1][1] == pytest.approx(math.sqrt(math.log(3 / 2) ** 2 + math.log(3) ** 2))
+
+
+def test_lookup_matching_is_exact(spark):
+    from wordloom.operators import lookups
+
+    # Made-up lookups and index rows.
+    asked = spark.createDataFrame(
+        [(1, "film  film?"), (2, None), (3, ""), (4, "Film film")], "lookup_id long, query_text string")
+    index = spark.createDataFrame(
+        [("film", 1, 10, 0.5), ("film", 2, 11, 0.25), ("film?", 1, 12, 0.1), ("Film", 1, 11, 0.4)],
+        "term string, rank int, doc_id long, tfidf double")
+    got = sorted(tuple(r) for r in lookups.term_lookup(asked, index).collect())
+    assert got == [(1, "film", 1, 10, 0.5), (1, "film", 2, 11, 0.25), (1, "film?", 1, 12, 0.1),
+                   (4, "Film", 1, 11, 0.4), (4, "film", 1, 10, 0.5), (4, "film", 2, 11, 0.25)]
+    ranked = sorted(tuple(r) for r in lookups.rank_lookup_documents(asked, index).collect())
+    assert ranked == [(1, 1, 10, 0.5, 1), (1, 2, 11, 0.25, 1), (1, 3, 12, 0.1, 1),
+                      (4, 1, 11, 0.65, 2), (4, 2, 10, 0.5, 1)]
+
+
+def test_cooccurrence_pairs_exact_on_small_corpus(spark):
+    from wordloom.operators import cooccurrence
+
+    docs = _docs(spark, [(1, "a b c"), (2, "a b"), (3, "b c d"), (4, "d e")])
+    got = [tuple(r) for r in cooccurrence.top_pairs(docs, k=3).orderBy("rank").collect()]
+    assert got == [(1, "a", "b", 2), (2, "b", "c", 2), (3, "a", "c", 1)]

@@ -4,7 +4,7 @@ forming every pair of every document.
 A pair's document count is at most the smaller df of its two terms. First
 the pairs among the ``seed_terms`` most frequent terms are counted; the
 ``k``-th largest of those counts, ``L``, is a lower bound for the ``k``-th
-best pair overall. Any pair reaching ``L`` has both terms with df >= L, so
+best pair overall (the seed set grows until it holds ``k`` pairs). Any pair reaching ``L`` has both terms with df >= L, so
 only those terms are paired within each document. The result is exact.
 """
 
@@ -17,6 +17,9 @@ from wordloom.functions.text import body_terms
 from wordloom.operators.tokens import explode_values
 
 DEFAULT_PAIRS = 1000
+# The seed set grows until it yields k co-occurring pairs; past this size
+# (a broadcast of this many terms) the search falls back to bound 1.
+MAX_SEED_TERMS = 100_000
 
 
 def _pairs_within(sets: DataFrame, terms: DataFrame) -> DataFrame:
@@ -37,10 +40,16 @@ def top_pairs(docs: DataFrame, k: int = DEFAULT_PAIRS, text_col: str = "body", i
     sets = docs.select(F.col(id_col).alias("doc"), F.array_distinct(body_terms(text_col)).alias("terms"))
     dfs = explode_values(sets, F.col("terms"), "term").groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     seed = seed_terms or max(2, int((2 * k) ** 0.5) + 2)
-    frequent = dfs.orderBy(F.col("df").desc(), F.col("term")).limit(seed).select("term")
-    seed_counts = _pairs_within(sets, F.broadcast(frequent))
-    kth = seed_counts.orderBy(F.col("docs").desc()).limit(k)
-    bound_row = kth.agg(F.count(F.lit(1)).alias("n"), F.min("docs").alias("m")).first()
+    vocabulary = dfs.count()
+    ranked_terms = dfs.orderBy(F.col("df").desc(), F.col("term"))
+    while True:
+        frequent = ranked_terms.limit(seed).select("term")
+        seed_counts = _pairs_within(sets, F.broadcast(frequent))
+        kth = seed_counts.orderBy(F.col("docs").desc()).limit(k)
+        bound_row = kth.agg(F.count(F.lit(1)).alias("n"), F.min("docs").alias("m")).first()
+        if bound_row["n"] >= k or seed >= vocabulary or seed >= MAX_SEED_TERMS:
+            break
+        seed *= 4
     bound = int(bound_row["m"]) if bound_row["n"] >= k else 1
     eligible = dfs.where(F.col("df") >= bound).select("term")
     counted = _pairs_within(sets, eligible).where(F.col("docs") >= bound)
