@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.text import body_terms
 from wordloom.operators.tokens import explode_runs, explode_values, with_term_runs
+from wordloom.session import checkpointed
 
 
 def _class_array(classes: DataFrame, label: str):
@@ -27,8 +28,8 @@ def train(docs: DataFrame, label: str = "rating", text_col: str = "body") -> Dat
     """``label, term, log_prob`` from documents with a label and a term."""
     train_docs = docs.where(F.col(label).isNotNull() & (F.size(body_terms(text_col)) > 0))
     counts = explode_runs(with_term_runs(train_docs.select(label, text_col), text_col), (label,))
-    per_class_term = counts.groupBy(label, "term").agg(F.sum("n").alias("cnt"))
-    class_docs = train_docs.groupBy(label).agg(F.count(F.lit(1)).alias("d_c"))
+    per_class_term = checkpointed(counts.groupBy(label, "term").agg(F.sum("n").alias("cnt")))
+    class_docs = checkpointed(train_docs.groupBy(label).agg(F.count(F.lit(1)).alias("d_c")))
     totals = per_class_term.groupBy(label).agg(F.sum("cnt").alias("total"))
     classes_array, rows = _class_array(totals, label)
     if not rows:
