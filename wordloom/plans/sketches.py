@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wordloom.operators import sketches
 from wordloom.plans.lines import text_lines
 from wordloom.plans.reviews import review_docs, reviews
-from wordloom.sources.tables import spread
 
 
 def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
