@@ -12,8 +12,57 @@ Layout:
 * ``wordloom.operators``  the operators: counts, scores, rankings, sketches.
 * ``wordloom.plans``      end-to-end jobs over the review tables.
 * ``wordloom.streaming``  incremental versions of the jobs on Structured Streaming.
+
+The core operators are also available from the package itself.
 """
 
+from wordloom.operators.counts import word_count
+from wordloom.operators.scoring import (
+    document_frequency,
+    inverse_document_frequency,
+    term_frequency,
+    tfidf_join,
+    tfidf_top_documents,
+    top_documents_per_term,
+)
+from wordloom.operators.tokens import (
+    distinct_terms,
+    document_terms,
+    line_token_counts,
+    max_term_count,
+    term_counts,
+    tokenize,
+)
 from wordloom.session import build_session, work_dir
+from wordloom.sources.text_files import (
+    read_documents,
+    read_idf_scores,
+    read_lines,
+    read_tf_scores,
+    write_sorted_parts,
+    write_tsv,
+)
 
-__all__ = ["build_session", "work_dir"]
+__all__ = [
+    "build_session",
+    "distinct_terms",
+    "document_frequency",
+    "document_terms",
+    "inverse_document_frequency",
+    "line_token_counts",
+    "max_term_count",
+    "read_documents",
+    "read_idf_scores",
+    "read_lines",
+    "read_tf_scores",
+    "term_counts",
+    "term_frequency",
+    "tfidf_join",
+    "tfidf_top_documents",
+    "tokenize",
+    "top_documents_per_term",
+    "word_count",
+    "work_dir",
+    "write_sorted_parts",
+    "write_tsv",
+]
