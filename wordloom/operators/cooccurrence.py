@@ -25,7 +25,7 @@ MAX_SEED_TERMS = 100_000
 def _pairs_within(sets: DataFrame, terms: DataFrame) -> DataFrame:
     """Count, over documents, the pairs of their terms that are in ``terms``."""
     chosen = explode_values(sets, F.col("terms"), "term", ("doc",)).join(terms, "term", "left_semi")
-    per_doc = chosen.groupBy("doc").agg(F.array_sort(F.collect_list("term")).alias("s"))
+    per_doc = chosen.groupBy("doc").agg(F.sort_array(F.collect_list("term")).alias("s"))
     pairs = F.flatten(F.transform(
         "s", lambda x, i: F.transform(F.slice("s", i + 2, F.size("s")), lambda y: F.struct(x.alias("a"), y.alias("b")))))
     exploded = explode_values(per_doc, pairs, "p")

@@ -57,7 +57,7 @@ def with_term_runs(docs: DataFrame, text_col: str = "body", runs_col: str = "run
     """
     sorted_terms = "__sorted"
     starts = "__starts"
-    out = docs.withColumn(sorted_terms, F.array_sort(body_terms(text_col)))
+    out = docs.withColumn(sorted_terms, F.sort_array(body_terms(text_col)))
     size = F.size(sorted_terms)
     run_starts = F.filter(
         F.sequence(F.lit(1), size),
