@@ -102,3 +102,21 @@ def test_daily_trending_drops_late_rows_and_resumes(spark, scratch):
         (dt.date(2024, 3, 2), 1, "bad", 2),
         (dt.date(2024, 3, 10), 1, "later", 1), (dt.date(2024, 3, 10), 2, "much", 1),
     ]
+
+
+def test_lookup_answers_once_across_restarts(spark, scratch):
+    # Made-up lookups and index rows.
+    index = spark.createDataFrame([("film", 1, 10, 0.5), ("good", 1, 11, 0.25)],
+                                  "term string, rank int, doc_id long, tfidf double")
+    schema_text = "lookup_id long, asked_at timestamp, query_text string"
+    t0 = dt.datetime(2024, 1, 1)
+    src = os.path.join(scratch, "lookups")
+    out, ckpt = fresh_path(spark, "t-answers"), fresh_path(spark, "t-answers-ckpt")
+    schema = spark.createDataFrame([], schema_text).schema
+    _drop_file(spark, src, "a", [(1, t0, "film film"), (2, t0, None)], schema_text)
+    _run(stream_jobs.start_lookup_answers(spark, os.path.join(src, "*"), schema, index, out, ckpt))
+    _drop_file(spark, src, "b", [(3, t0, "good film?")], schema_text)
+    _run(stream_jobs.start_lookup_answers(spark, os.path.join(src, "*"), schema, index, out, ckpt))
+    _run(stream_jobs.start_lookup_answers(spark, os.path.join(src, "*"), schema, index, out, ckpt))
+    got = sorted((r["lookup_id"], r["term"], r["doc_id"]) for r in spark.read.parquet(out).collect())
+    assert got == [(1, "film", 10), (3, "good", 11)]
