@@ -94,3 +94,24 @@ def test_incremental_document_frequency_equals_recount(spark):
     got = {r["term"]: r["df"] for r in incremental.read_terms(spark, path).collect()}
     want = {r["term"]: r["df"] for r in scoring.document_frequency(corpus_after).collect()}
     assert got == want
+
+
+def test_versioned_table_stays_readable_during_updates(spark):
+    from pyspark.sql import functions as F
+
+    from wordloom.sources import versioned
+
+    schema = "term string, df bigint, bucket int"
+    root = fresh_path(spark, "test-versioned")
+    rows = spark.createDataFrame([("a", 1, 0), ("b", 2, 1), ("c", 3, 1)], schema)
+    versioned.create(spark, root, rows)
+    reader = versioned.read(spark, root, schema)
+    before = sorted(tuple(r) for r in reader.collect())
+    update = spark.createDataFrame([("b", 5, 1)], schema)
+    assert versioned.replace_buckets(spark, root, update, [1]) == 2
+    assert sorted(tuple(r) for r in reader.collect()) == before
+    now = sorted(tuple(r) for r in versioned.read(spark, root, schema).collect())
+    assert now == [("a", 1, 0), ("b", 5, 1)]
+    versioned.replace_buckets(spark, root, update.where(F.lit(False)), [0, 1])
+    assert versioned.read(spark, root, schema).count() == 0
+    assert sorted(tuple(r) for r in versioned.read(spark, root, schema, version=1).collect()) == before
