@@ -60,3 +60,12 @@ def checkpointed(df):
     so a lost executor does not force recomputing the whole plan."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that this run made under the work folder
+    (staging copies), so long-running jobs do not pile them up."""
+    if not path.startswith(work_dir(spark)):
+        raise ValueError(f"refusing to remove {path}: not a scratch folder of this session")
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.session import fresh_path
+from wordloom.session import fresh_path, remove_scratch
 
 BUCKET = "bucket"
 
@@ -38,6 +38,7 @@ def replace_buckets(spark: SparkSession, path: str, rows: DataFrame, touched: li
     rows.unionByName(markers).repartition(BUCKET).write.partitionBy(BUCKET).parquet(staging)
     (spark.read.parquet(staging).repartition(BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+    remove_scratch(spark, staging)
 
 
 def read_table(spark: SparkSession, path: str, key: str) -> DataFrame:

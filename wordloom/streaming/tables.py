@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.session import fresh_path
+from wordloom.session import fresh_path, remove_scratch
 from wordloom.sources import bucketed
 
 DEFAULT_BUCKETS = 64
@@ -28,12 +28,12 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], buc
     rows.withColumn("bucket", bucket).write.parquet(staging_in)
     incoming = spark.read.parquet(staging_in)
     touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    current = bucketed.read_or_none(spark, path, keys[0])
-    if current is not None:
-        kept = current.where(F.col("bucket").isin(touched)).join(incoming.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(incoming.select(*kept.columns))
-    else:
-        merged = incoming
-    bucketed.replace_buckets(spark, path, merged, touched, keys[0])
+    if touched:
+        current = bucketed.read_or_none(spark, path, keys[0])
+        if current is not None:
+            kept = current.where(F.col("bucket").isin(touched)).join(incoming.select(*keys), keys, "left_anti")
+            merged = kept.unionByName(incoming.select(*kept.columns))
+        else:
+            merged = incoming
+        bucketed.replace_buckets(spark, path, merged, touched, keys[0])
+    remove_scratch(spark, staging_in)
