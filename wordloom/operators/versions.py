@@ -26,6 +26,13 @@ def latest_versions(reviews: DataFrame) -> DataFrame:
         .select(*REVIEW_COLUMNS)
 
 
+def write_keyed(docs: DataFrame, path: str, key: str = "doc_id", mode: str = "overwrite") -> None:
+    """Store documents as a parquet table keyed by ``key``: rows hash-
+    partitioned on the key and sorted by it within each file, so a reader
+    finds one key's row in one file and min/max statistics prune the rest."""
+    docs.repartition(key).sortWithinPartitions(key).write.mode(mode).parquet(path)
+
+
 def last_changes(updates: DataFrame) -> DataFrame:
     """One row per doc_id: its change greatest by (changed_at, change_id).
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.numeric import presented
 from wordloom.operators import counts, scoring, tokens, versions
+from wordloom.session import fresh_path
 from wordloom.sources.tables import read_table, spread
 
 # ---------------------------------------------------------------------------
@@ -259,8 +260,11 @@ def term_anomaly_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_review_versions(spark: SparkSession, root: str) -> DataFrame:
-    """One current version per doc_id, all seven review columns."""
-    return current_reviews(spark, root)
+    """One current version per doc_id, all seven review columns, written as
+    a table keyed by doc_id and read back."""
+    path = fresh_path(spark, "latest-reviews")
+    versions.write_keyed(current_reviews(spark, root), path)
+    return spark.read.parquet(path).select(*versions.REVIEW_COLUMNS)
 
 
 def top_terms_per_document(spark: SparkSession, root: str, k: int = scoring.DEFAULT_TOP_K) -> DataFrame:
