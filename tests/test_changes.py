@@ -60,10 +60,10 @@ FEED = [
 
 def test_merge_whole_feed(spark):
     path = _store(spark, BASE)
-    document_store.merge_into_store(spark, path, spark.createDataFrame(FEED, UPDATE_SCHEMA), buckets=4)
+    document_store.merge_into_store(spark, path, spark.createDataFrame(FEED, UPDATE_SCHEMA))
     assert _live(spark, path) == {1: ("one v2", "change", t(0)), 3: ("three again", "change", t(0)),
                                   4: ("four", "change", None)}
-    document_store.merge_into_store(spark, path, spark.createDataFrame(FEED, UPDATE_SCHEMA), buckets=4)
+    document_store.merge_into_store(spark, path, spark.createDataFrame(FEED, UPDATE_SCHEMA))
     assert _live(spark, path) == {1: ("one v2", "change", t(0)), 3: ("three again", "change", t(0)),
                                   4: ("four", "change", None)}
 
@@ -71,7 +71,7 @@ def test_merge_whole_feed(spark):
 def test_merge_in_any_order_and_batching(spark):
     path = _store(spark, BASE)
     for part in (FEED[5:], FEED[:3], FEED[3:5]):
-        document_store.merge_into_store(spark, path, spark.createDataFrame(part, UPDATE_SCHEMA), buckets=4)
+        document_store.merge_into_store(spark, path, spark.createDataFrame(part, UPDATE_SCHEMA))
     assert _live(spark, path) == {1: ("one v2", "change", t(0)), 3: ("three again", "change", t(0)),
                                   4: ("four", "change", None)}
 

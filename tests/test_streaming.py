@@ -72,7 +72,7 @@ def test_change_stream_out_of_order(spark, scratch):
     schema = spark.createDataFrame([], schema_text).schema
     for i, rows in enumerate([late, early, late]):
         _drop_file(spark, src, f"f-{i}", rows, schema_text)
-        _run(stream_jobs.start_change_apply(spark, os.path.join(src, "*"), schema, store, ckpt, buckets=4))
+        _run(stream_jobs.start_change_apply(spark, os.path.join(src, "*"), schema, store, ckpt))
     got = {r["doc_id"]: r["body"] for r in document_store.live_documents(spark, store).collect()}
     assert got == {1: "newest"}
 
