@@ -20,6 +20,10 @@ DEFAULT_PAIRS = 1000
 # The seed set grows until it yields k co-occurring pairs; past this size
 # (a broadcast of this many terms) the search falls back to bound 1.
 MAX_SEED_TERMS = 100_000
+# Eligible term sets up to this many terms are broadcast to the semi-join,
+# so the occurrences are not shuffled on term; larger sets are joined by a
+# shuffle.
+MAX_BROADCAST_TERMS = 100_000
 
 
 def _pairs_within(sets: DataFrame, terms: DataFrame) -> DataFrame:
@@ -40,7 +44,8 @@ def top_pairs(docs: DataFrame, k: int = DEFAULT_PAIRS, text_col: str = "body", i
     sets = docs.select(F.col(id_col).alias("doc"), F.array_distinct(body_terms(text_col)).alias("terms"))
     dfs = explode_values(sets, F.col("terms"), "term").groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     seed = seed_terms or max(2, int((2 * k) ** 0.5) + 2)
-    vocabulary = dfs.count()
+    totals = dfs.agg(F.count(F.lit(1)).alias("terms"), F.sum("df").alias("occurrences")).first()
+    vocabulary, occurrences = totals["terms"], totals["occurrences"] or 0
     ranked_terms = dfs.orderBy(F.col("df").desc(), F.col("term"))
     while True:
         frequent = ranked_terms.limit(seed).select("term")
@@ -52,6 +57,10 @@ def top_pairs(docs: DataFrame, k: int = DEFAULT_PAIRS, text_col: str = "body", i
         seed *= 4
     bound = int(bound_row["m"]) if bound_row["n"] >= k else 1
     eligible = dfs.where(F.col("df") >= bound).select("term")
+    # Terms with df >= bound have dfs summing to at most all occurrences, so
+    # there are at most occurrences / bound of them.
+    if occurrences // bound <= MAX_BROADCAST_TERMS:
+        eligible = F.broadcast(eligible)
     counted = _pairs_within(sets, eligible).where(F.col("docs") >= bound)
     best = counted.orderBy(F.col("docs").desc(), F.col("term_a"), F.col("term_b")).limit(k)
     w = Window.orderBy(F.col("docs").desc(), F.col("term_a"), F.col("term_b"))
