@@ -213,3 +213,16 @@ def test_cooccurrence_pairs_exact_on_small_corpus(spark):
     docs = _docs(spark, [(1, "a b c"), (2, "a b"), (3, "b c d"), (4, "d e")])
     got = [tuple(r) for r in cooccurrence.top_pairs(docs, k=3).orderBy("rank").collect()]
     assert got == [(1, "a", "b", 2), (2, "b", "c", 2), (3, "a", "c", 1)]
+
+
+def test_cooccurrence_broadcast_and_shuffled_joins_agree(spark, monkeypatch):
+    from wordloom.operators import cooccurrence
+
+    texts = ["a b c d", "a b", "b c d e", "d e f", "a  b\tc", "x y", "y", "", "b d", "a c e"]
+    docs = _docs(spark, list(enumerate(texts, start=1)))
+    broadcast = [tuple(r) for r in cooccurrence.top_pairs(docs, k=6).orderBy("rank").collect()]
+    monkeypatch.setattr(cooccurrence, "MAX_BROADCAST_TERMS", 0)
+    shuffled = [tuple(r) for r in cooccurrence.top_pairs(docs, k=6).orderBy("rank").collect()]
+    assert broadcast == shuffled
+    assert [r[1:] for r in broadcast] == [("a", "b", 3), ("a", "c", 3), ("b", "c", 3), ("b", "d", 3),
+                                          ("c", "d", 2), ("c", "e", 2)]
