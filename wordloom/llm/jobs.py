@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import credentials, decontamination, personal_data, quality, urls
+from wordloom.llm import credentials, decontamination, language_model, licenses, personal_data, quality, toxicity, urls
 from wordloom.llm.texts import of_kinds, spans_text
 from wordloom.sources.tables import read_table
 
@@ -81,3 +81,30 @@ def personal_data_scan(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *[_count("personal_data", kind) for kind in main],
         F.sha2(spans_text(of_kinds("personal_data", *main)), 256).alias("base_sha256"),
         spans_text(F.col("personal_data")).alias("spans"))
+
+
+def license_scans(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    found = licenses.find_licenses(_texts(spark, root))
+    starts = F.flatten("places")
+    labels = F.array_compact(F.array(*[
+        F.when(F.size(F.col("places")[k]) > 0, label) for k, label in enumerate(licenses.PHRASES.values())]))
+    joined = lambda names: F.array_join(F.sort_array(F.array_distinct(names)), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(starts).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        joined(labels).alias("base_labels"), joined(F.concat(labels, "notice_labels")).alias("labels"), "score")
+
+
+def language_model_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log10 probability under models of nine tenths of the corpus."""
+    return language_model.score_texts(_texts(spark, root))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labels."""
+    held_out = language_model.held_out("doc_id", 5)
+    labels = read_table(spark, root, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(_texts(spark, root), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

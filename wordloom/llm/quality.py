@@ -9,6 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.llm.texts import let
+
 # White space and symbols as the measures take them.
 SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
@@ -43,11 +45,6 @@ RULES = (
 )
 
 
-def let(value: Column, then: Callable[[Column], Column]) -> Column:
-    """``then(value)`` with ``value`` computed once, however often it is used."""
-    return F.transform(F.array(value), then)[0]
-
-
 def _joined_halves(width: int) -> Callable[[Column], Column]:
     """Hashes of windows twice as wide, from those of windows of ``width`` words."""
     return lambda half: F.transform(half, lambda x, k: F.xxhash64(x, F.get(half, k + width)))
