@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import credentials, decontamination, language_model, licenses, personal_data, quality, toxicity, urls
+from wordloom.llm import credentials, decontamination, language_model, licenses, personal_data, pieces, quality, toxicity, urls
 from wordloom.llm.texts import of_kinds, spans_text
 from wordloom.sources.tables import read_table
 
@@ -108,3 +108,9 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = toxicity.score_toxicity(_texts(spark, root), labels)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def sentencepiece_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """The number and the ids of the pieces of every document."""
+    encoded = pieces.encode_texts(_texts(spark, root))
+    return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces")
