@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import credentials, decontamination, language_model, licenses, personal_data, pieces, quality, toxicity, urls
+from wordloom.llm import (
+    credentials,
+    decontamination,
+    language_model,
+    licenses,
+    personal_data,
+    pieces,
+    quality,
+    toxicity,
+    urls,
+)
+from wordloom.llm.near_duplicates import near_duplicate_groups
 from wordloom.llm.texts import of_kinds, spans_text
 from wordloom.sources.tables import read_table
 
@@ -114,3 +125,9 @@ def sentencepiece_encoding(spark: SparkSession, root: str) -> DataFrame:
     """The number and the ids of the pieces of every document."""
     encoded = pieces.encode_texts(_texts(spark, root))
     return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies of every document, and the one that is kept."""
+    groups = near_duplicate_groups(_texts(spark, root))
+    return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
