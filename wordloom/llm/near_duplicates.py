@@ -146,38 +146,52 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataF
     return checkpointed(full.where(_similar("text_b", "text_a")).select("a", "b"))
 
 
-def _across(rows: pd.DataFrame) -> pd.DataFrame:
-    """The promising pairs of one bucket's members (or of two blocks of them)
-    that no link joins so far."""
+def _common(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many elements a sorted set shares with each of the others."""
+    every = np.concatenate(others)
+    hit = one[np.minimum(np.searchsorted(one, every), len(one) - 1)] == every
+    return np.add.reduceat(hit, np.cumsum([0, *map(len, others[:-1])]), dtype=np.int64)
+
+
+def _links_across(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between the members of one bucket (or of two blocks of them) that
+    join components. Every pair is looked at in the first band that it shares,
+    screened by signatures and confirmed on full sets."""
     rows = rows.sort_values("id")
     signature = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(-1, HASHES)
-    ids, component, block = (rows[c].to_numpy() for c in ("id", "component", "block"))
+    bands = np.stack(rows["bands"].to_numpy())
+    sets = [shingle_hashes(t) for t in rows["text"]]
+    sizes = np.array([*map(len, sets)])
+    ids, component, block = (rows[c].to_numpy().copy() for c in ("id", "component", "block"))
+    bucket = rows["bucket"].iat[0]
     one_block = rows["first"].iat[0] == rows["second"].iat[0]
-    found = [(np.empty(0, np.int64),) * 2]
+    links = []
     for k in range(len(rows) - 1):
-        other = component[k + 1:] != component[k]
-        if not one_block:
-            other &= block[k + 1:] != block[k]
-        at = np.flatnonzero(other) + k + 1
-        at = at[(signature[at] == signature[k]).mean(1) >= LEAST_EQUAL] if len(at) else at
-        found.append((np.full(len(at), ids[k]), ids[at]))
-    a, b = (np.concatenate(x) for x in zip(*found))
-    return pd.DataFrame({"a": b, "b": a})
-
-
-def _remaining_pairs(members: DataFrame, components: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Promising pairs within buckets of three or more that the links found so
-    far leave in different components. Large buckets are compared block by block."""
+        at = np.flatnonzero((component[k + 1:] != component[k]) & (one_block | (block[k + 1:] != block[k]))) + k + 1
+        at = at[(signature[at] == signature[k]).mean(1) >= LEAST_EQUAL]
+        at = at[bands[at, (bands[at] == bands[k]).argmax(1)] == bucket]
+        if not len(at):
+            continue
+        common = _common(sets[k], [sets[j] for j in at])
+        for j in at[100 * common >= LEAST_PERCENT * (sizes[k] + sizes[at] - common)]:
+            if component[j] != component[k]:
+                links.append((ids[j], ids[k]))
+                component[component == component[j]] = component[k]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _remaining_links(members: DataFrame, components: DataFrame, details: DataFrame) -> DataFrame:
+    """Links within buckets of three or more that those found so far leave in
+    different components. Large buckets are compared block by block."""
     placed = members.where("n > 2").join(components, "id", "left").select(
         "bucket", "id", "n", F.coalesce("component", "id").alias("component"))
     apart = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     blocks = F.ceil(F.col("n") / BLOCK_MEMBERS)
     open_rows = placed.join(apart.select("bucket"), "bucket").withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-    others = F.sequence(F.lit(0).cast("long"), blocks - 1)
-    spread = open_rows.select("*", F.explode(others).alias("other")).select(
+    spread = open_rows.select("*", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other")).select(
         "bucket", "id", "component", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-    compared = spread.join(sketches, "id").groupBy("bucket", "first", "second").applyInPandas(_across, "a long, b long")
-    return compared.distinct()
+    return checkpointed(spread.join(details, "id").groupBy("bucket", "first", "second").applyInPandas(
+        _links_across, "a long, b long").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -202,13 +216,13 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     banded = distinct.select("id", F.explode("bands").alias("bucket"))
     buckets = checkpointed(banded.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("center")).where("n > 1"))
     members = checkpointed(banded.join(buckets, "bucket"))
-    sketches = with_ids(distinct.select(F.col("id").alias("doc_id"), "signature"), members.select("id").distinct())
-    sketches = sketches.select(F.col("doc_id").alias("id"), "signature")
+    sketches = with_ids(distinct.select(F.col("id").alias("doc_id"), "signature", "bands"), members.select("id").distinct())
+    sketches = sketches.select(F.col("doc_id").alias("id"), "signature", "bands")
     texts = checkpointed(with_ids(docs, members.select("id").distinct()).dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), "text"))
 
     stars = members.where("id != center").select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()
     components = connected_components(_confirmed(stars, sketches, texts))
-    more = _confirmed(_remaining_pairs(members, components, sketches), sketches, texts)
+    more = _remaining_links(members, components, sketches.join(texts, "id"))
     placed = lambda name: components.select(F.col("id").alias(name), F.col("component").alias(f"of_{name}"))
     between = more.join(placed("a"), "a", "left").join(placed("b"), "b", "left").select(
         F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
