@@ -29,7 +29,7 @@ SEGMENT = r"\x20*[^\x20\n]+|\x20+|\n"
 WORD_SEGMENT = r"\x20*\w+(?<![\W_²])(?=[.,:;!?)|])|" + SEGMENT
 BEYOND_WORD = re.compile(r"[^\W_²][.,:;!?)|]")
 # Encoded segments that a process remembers, twice over.
-REMEMBERED = 200_000
+REMEMBERED = 80_000
 # From so many characters on, neighbours wait in a queue instead of a list.
 LONG_SEGMENT = 300
 
