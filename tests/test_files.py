@@ -10,6 +10,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from wordloom.plans import jobs
 from wordloom.sources import records, text_files
 
@@ -158,3 +160,13 @@ def test_corpus_job_on_files(spark, scratch):
     assert got[("a", 1)] == 1 and got[("c", 1)] == 2 and got[("x", 4)] == 2
     rejected = spark.read.parquet(os.path.join(scratch, "run", "intake", "outcome=rejected")).collect()
     assert [r["record"] for r in rejected] == ["bad line"]
+
+
+def test_scores_keep_terms_with_line_separators(spark, scratch):
+    """Unicode's own line separators are ordinary characters of a term."""
+    terms = ["a\u0085b", "c\u2028", "\u2029", "plain"]
+    tf = spark.createDataFrame([(t, 1, 0.5) for t in terms], "term string, doc_id long, tf double")
+    text_files.write_tsv(tf, os.path.join(scratch, "tf"))
+    assert sorted(r["term"] for r in text_files.read_tf_scores(spark, os.path.join(scratch, "tf")).collect()) == sorted(terms)
+    text_files.write_tsv(tf.select("term", F.col("tf").alias("idf")), os.path.join(scratch, "idf"))
+    assert sorted(r["term"] for r in text_files.read_idf_scores(spark, os.path.join(scratch, "idf")).collect()) == sorted(terms)

@@ -120,3 +120,18 @@ def test_lookup_answers_once_across_restarts(spark, scratch):
     _run(stream_jobs.start_lookup_answers(spark, os.path.join(src, "*"), schema, index, out, ckpt))
     got = sorted((r["lookup_id"], r["term"], r["doc_id"]) for r in spark.read.parquet(out).collect())
     assert got == [(1, "film", 10), (3, "good", 11)]
+
+
+def test_daily_trending_counts_by_arrival_time_alone(spark, scratch):
+    """A review that is on time counts even if newer days came first."""
+    day = dt.datetime(2024, 3, 1)
+    schema_text = "doc_id long, posted_at timestamp, ingested_at timestamp, body string"
+    src = os.path.join(scratch, "newest-first")
+    counts_path, trending, ckpt = (fresh_path(spark, f"t-order-{x}") for x in ("counts", "trend", "ckpt"))
+    schema = spark.createDataFrame([], schema_text).schema
+    later = day + dt.timedelta(days=30)
+    for name, rows in (("a", [(1, later, later, "new"), (2, day, day, "old")]), ("b", [(3, day, day, "old film")])):
+        _drop_file(spark, src, name, rows, schema_text)
+        _run(stream_jobs.start_daily_trending(spark, os.path.join(src, "*"), schema, counts_path, trending, ckpt))
+    got = sorted(tuple(r) for r in stream_jobs.trending_table(spark, trending).collect())
+    assert got == [(day.date(), 1, "old", 2), (day.date(), 2, "film", 1)]

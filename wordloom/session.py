@@ -45,6 +45,8 @@ def work_dir(spark: SparkSession) -> str:
         return path
     current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wordloom-"))
         current = spark.sparkContext.getCheckpointDir()
     return current
