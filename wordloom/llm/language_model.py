@@ -1,5 +1,7 @@
-"""Language-model scores: the code length of every document under a byte model
-and its word frequencies, both learned from the whole corpus."""
+"""Language-model scores: the code length of every document by partial
+matching. The longest context is a whole word, predicted as often as the
+corpus uses it; a word that the corpus lacks escapes to the byte model, which
+spells it out from ever shorter contexts."""
 
 from __future__ import annotations
 
@@ -36,7 +38,7 @@ def tokens(text: bytes | None) -> list[bytes]:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and of byte trigrams, as they gather in a task."""
+    """Counts of words and of the byte trigrams of words, as they gather in a task."""
     def rows(words, codes, counts):
         n = len(counts)
         return pa.RecordBatch.from_arrays([
@@ -46,9 +48,11 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     held: Counter[bytes] = Counter()
     for batch in batches:
-        texts = [(t.as_py() or b"").lower() for t in batch.column(0)]
-        for text in texts:
-            held.update(text.split())
+        texts = []
+        for t in batch.column(0):
+            words = (t.as_py() or b"").lower().split()
+            texts.append(b" ".join([*words, b""]))
+            held.update(words)
             if len(held) > HELD_WORDS:
                 yield rows(list(held), None, list(held.values()))
                 held.clear()
@@ -61,7 +65,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def corpus_counts(texts: DataFrame) -> DataFrame:
     """``word, code, n`` over all rows of a one-column table of texts: how often
-    each word (``code`` null) and each byte trigram (``word`` null) occurs."""
+    each word (``code`` null) and each byte trigram of the words between single
+    spaces (``word`` null) occurs."""
     counted = texts.mapInArrow(_counted, "word binary, code int, n long")
     return counted.groupBy("word", "code").agg(F.sum("n").alias("n"))
 
@@ -75,9 +80,12 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fol
     train_tokens, base_score, score``.
 
     The models learn from all documents that are not held out. ``score`` is
-    the log10 probability of the lower-cased text under the byte model,
-    ``base_score`` that of its words under their smoothed frequencies, and
-    ``n_known`` says how many tokens the training part has. A null text is an
+    the log10 probability of the lower-cased text's words and its end by
+    partial matching: a known word has its share of all training tokens, less
+    the share that escapes (one for every distinct word), and an unknown one
+    that escape times its spelling under the byte model. ``base_score`` is
+    their log10 probability under smoothed frequencies alone, and ``n_known``
+    says how many tokens the training part has. A null text is an
     empty one, which has its end as the only token; repeated rows each keep
     their result; other columns of ``docs`` are left out.
     """
@@ -87,11 +95,15 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fol
     trained, distinct = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
     frequent = words.where(F.col("seen") * FREQUENT_SHARE > trained)
     below = trained + SMOOTHING * (distinct + 1)
+    # The escape to spelling weighs as much as there are distinct words, a new one included.
+    escapes = distinct + 1
+    matched = trained + escapes
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(({bytes(w): n for w, n in frequent.collect()}, byte_model(counts.where("code IS NOT NULL"))))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with what the task knows of each document, and one for each of its other words."""
+        """A row with what the task knows of each document, and one for each of
+        its other words, whose ``score`` is that of its spelling."""
         import numpy as np
 
         known, model = shared.value
@@ -112,13 +124,14 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fol
                 found = [known.get(w, 0) for w in all_words]
                 rare = Counter(w for w, n in zip(all_words, found) if not n)
                 seen = np.array([n for n in found if n], dtype=np.float64)
-                score = float(np.log10((seen + SMOOTHING) / below).sum())
+                base = float(np.log10((seen + SMOOTHING) / below).sum())
+                score = float(np.log10(seen / matched).sum())
                 # The document's own row meets no word in the join: words hold no space.
-                summary = (one, crc, b" %d" % crc, 0, len(all_words), len(seen), score, model.log_probability(content))
+                summary = (one, crc, b" %d" % crc, 0, len(all_words), len(seen), base, score)
                 for column, x in zip(out, summary):
                     column.append(x)
                 n = len(rare)
-                for column, x in zip(out, ([one] * n, [crc] * n, rare.keys(), rare.values(), *[[None] * n] * 4)):
+                for column, x in zip(out, ([one] * n, [crc] * n, rare.keys(), rare.values(), *[[None] * n] * 3, model.spellings([*rare]))):
                     column.extend(x)
                 if len(out[0]) > 50_000:
                     yield flush()
@@ -127,8 +140,11 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fol
     parts = docs.mapInArrow(scored, SCORED)
     rare_words = words.where(F.col("seen") * FREQUENT_SHARE <= trained)
     n, seen = F.col("n"), F.coalesce("seen", F.lit(0))
+    log_share = F.when(seen > 0, F.log10(seen / F.lit(matched))).otherwise(
+        F.log10(F.lit(escapes / matched)) + F.col("score"))
     joined = parts.join(rare_words, "word", "left").select(
-        "doc_id", "text_crc", "n_tokens", "n_known", "frequent_score", "score",
+        "doc_id", "text_crc", "n_tokens", "n_known", "frequent_score",
+        F.when(F.col("n_tokens").isNotNull(), F.col("score")).alias("score"), (n * log_share).alias("rare_matched"),
         (n * F.log10((seen + SMOOTHING) / F.lit(below))).alias("rare_score"),
         F.when(seen > 0, n).otherwise(0).alias("rare_known"))
     # Repeated rows come together here: their words count once for each copy.
@@ -136,7 +152,8 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fol
     together = joined.groupBy("doc_id", "text_crc").agg(
         copies.alias("copies"), F.max("n_tokens").alias("n_tokens"),
         (F.max("n_known") + F.sum("rare_known") / copies).cast("long").alias("n_known"),
-        (F.max("frequent_score") + F.sum("rare_score") / copies).alias("base_score"), F.max("score").alias("score"))
+        (F.max("frequent_score") + F.sum("rare_score") / copies).alias("base_score"),
+        (F.max("score") + F.sum("rare_matched") / copies).alias("score"))
     return together.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
         "doc_id", held_out("doc_id", folds).alias("held_out"), "n_tokens", "n_known",
         F.lit(trained).cast("long").alias("train_tokens"), "base_score", "score")

@@ -51,7 +51,8 @@ def emails(text: str) -> list[tuple[int, int]]:
         start = at - LOCAL_TAIL.match(text[after:at][::-1]).end()
         if start < at:
             found.append((start, m.end()))
-            after = m.end()
+        # No local part reaches back over an "@".
+        after = m.end() if start < at else at + 1
     return found
 
 
