@@ -226,3 +226,20 @@ def test_cooccurrence_broadcast_and_shuffled_joins_agree(spark, monkeypatch):
     assert broadcast == shuffled
     assert [r[1:] for r in broadcast] == [("a", "b", 3), ("a", "c", 3), ("b", "c", 3), ("b", "d", 3),
                                           ("c", "d", 2), ("c", "e", 2)]
+
+
+def test_a_common_terms_rows_are_split_among_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 10 = 0, concat('w', id), 'film') AS body").repartition(8)
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        weights = scoring.document_weights(docs)
+        assert len(weights.collect()) == 20_000
+        assert "skew=true" in weights._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

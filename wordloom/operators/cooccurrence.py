@@ -17,12 +17,8 @@ from wordloom.functions.text import body_terms
 from wordloom.operators.tokens import explode_values
 
 DEFAULT_PAIRS = 1000
-# The seed set grows until it yields k co-occurring pairs; past this size
-# (a broadcast of this many terms) the search falls back to bound 1.
-MAX_SEED_TERMS = 100_000
-# Eligible term sets up to this many terms are broadcast to the semi-join,
-# so the occurrences are not shuffled on term; larger sets are joined by a
-# shuffle.
+# Term sets up to this many terms are broadcast to the semi-join, so the
+# occurrences are not shuffled on term; larger sets are joined by a shuffle.
 MAX_BROADCAST_TERMS = 100_000
 
 
@@ -49,12 +45,13 @@ def top_pairs(docs: DataFrame, k: int = DEFAULT_PAIRS, text_col: str = "body", i
     ranked_terms = dfs.orderBy(F.col("df").desc(), F.col("term"))
     while True:
         frequent = ranked_terms.limit(seed).select("term")
-        seed_counts = _pairs_within(sets, F.broadcast(frequent))
+        seed_counts = _pairs_within(sets, F.broadcast(frequent) if seed <= MAX_BROADCAST_TERMS else frequent)
         kth = seed_counts.orderBy(F.col("docs").desc()).limit(k)
         bound_row = kth.agg(F.count(F.lit(1)).alias("n"), F.min("docs").alias("m")).first()
-        if bound_row["n"] >= k or seed >= vocabulary or seed >= MAX_SEED_TERMS:
+        if bound_row["n"] >= k or seed >= vocabulary:
             break
         seed *= 4
+    # A whole vocabulary with fewer than k pairs has few pairs to count.
     bound = int(bound_row["m"]) if bound_row["n"] >= k else 1
     eligible = dfs.where(F.col("df") >= bound).select("term")
     # Terms with df >= bound have dfs summing to at most all occurrences, so

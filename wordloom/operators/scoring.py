@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.text import body_terms
 from wordloom.operators.tokens import explode_runs, explode_values, with_term_runs
-from wordloom.session import checkpointed
+from wordloom.session import checkpointed, stored
 
 DEFAULT_TOP_K = 10
 
@@ -124,9 +124,11 @@ def tfidf_top_documents(docs: DataFrame, k: int = DEFAULT_TOP_K, total_documents
 
 def document_weights(docs: DataFrame, text_col: str = "body", id_col: str = "doc_id",
                      total_documents: int | None = None) -> DataFrame:
-    """``term, doc_id, weight``: tf * idf for every document row and distinct term."""
+    """``term, doc_id, weight``: tf * idf for every document row and distinct
+    term. The IDF table is stored first, so that a common term's rows can be
+    split among tasks."""
     tf = term_frequency(docs, text_col, id_col)
-    idf = inverse_document_frequency(docs, total_documents, text_col)
+    idf = stored(inverse_document_frequency(docs, total_documents, text_col), "idf")
     return tfidf_join(tf, idf, id_col, idf_unique=True).withColumnRenamed("tfidf", "weight")
 
 
@@ -165,7 +167,8 @@ def group_top_terms(docs: DataFrame, group_col: str, k: int = DEFAULT_TOP_K,
     All documents of a group pool their terms: ``n`` sums a term's counts,
     ``max_n`` is the group's largest ``n``, ``N`` counts the groups and ``df``
     the groups containing the term. Counts are aggregated partially before the
-    shuffle and stored once (checkpoint) for its three uses, and the final
+    shuffle and stored once (checkpoint) for its three uses; the tables they
+    are joined with are stored too, so that a large group is split among tasks. The final
     per-group ranking is cut to ``k`` rows per input partition before it
     moves, so one group holding a large share of all documents does not
     overload a task.
@@ -173,9 +176,9 @@ def group_top_terms(docs: DataFrame, group_col: str, k: int = DEFAULT_TOP_K,
     grouped = docs.where(F.col(group_col).isNotNull())
     occurrences = explode_values(grouped, body_terms(text_col), "term", (group_col,))
     counts = checkpointed(occurrences.groupBy(group_col, "term").agg(F.count(F.lit(1)).alias("n")))
-    largest = counts.groupBy(group_col).agg(F.max("n").alias("max_n"))
+    largest = stored(counts.groupBy(group_col).agg(F.max("n").alias("max_n")), "largest-counts")
     total = grouped.select(F.count_distinct(group_col)).scalar()
-    dfs = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    dfs = stored(counts.groupBy("term").agg(F.count(F.lit(1)).alias("df")), "group-frequencies")
     scored = (counts.join(largest, group_col)
               .join(dfs, "term")
               .select(group_col, "term", "n",

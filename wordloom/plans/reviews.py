@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.numeric import presented
 from wordloom.operators import counts, scoring, tokens, versions
-from wordloom.session import fresh_path
+from wordloom.session import fresh_path, stored
 from wordloom.sources.tables import read_table, spread
 
 # ---------------------------------------------------------------------------
@@ -200,7 +200,7 @@ def _idf_table(spark: SparkSession, root: str, docs: DataFrame, total_documents:
 def tfidf_join(spark: SparkSession, root: str) -> DataFrame:
     """Every TF row times its term's IDF: term, doc_id, tfidf."""
     docs = review_docs(spark, root)
-    joined = scoring.tfidf_join(scoring.term_frequency(docs), _idf_table(spark, root, docs), idf_unique=True)
+    joined = scoring.tfidf_join(scoring.term_frequency(docs), stored(_idf_table(spark, root, docs), "idf"), idf_unique=True)
     return joined.select("term", "doc_id", presented("tfidf").alias("tfidf"))
 
 

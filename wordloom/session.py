@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: UTC wall clock for dates, adaptive
 # execution for partition coalescing and skewed joins, no web UI.
@@ -64,6 +64,15 @@ def checkpointed(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the work folder and read back. Joined as a plain
+    table, it lets adaptive execution split hot keys of the other side, which
+    it can't do where an aggregate of the same plan feeds the join."""
+    path = fresh_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def remove_scratch(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that this run made under the work folder
     (staging copies), so long-running jobs do not pile them up."""
