@@ -6,6 +6,7 @@ import datetime as dt
 
 from wordloom.operators import document_store, incremental, scoring, versions
 from wordloom.session import fresh_path
+from wordloom.sources import versioned
 
 REVIEW_SCHEMA = ("doc_id long, movie_id long, rating int, posted_at timestamp, ingested_at timestamp, "
                  "source_path string, body string")
@@ -115,3 +116,14 @@ def test_versioned_table_stays_readable_during_updates(spark):
     versioned.replace_buckets(spark, root, update.where(F.lit(False)), [0, 1])
     assert versioned.read(spark, root, schema).count() == 0
     assert sorted(tuple(r) for r in versioned.read(spark, root, schema, version=1).collect()) == before
+
+
+def test_an_update_that_stopped_before_it_was_published(spark, scratch):
+    """Its files stay unseen, and the next update goes through."""
+    root, schema = f"{scratch}/versions", "term string, df long, bucket int"
+    rows = lambda *r: spark.createDataFrame(r, schema)
+    versioned.create(spark, root, rows(("a", 1, 0), ("b", 2, 1)))
+    rows(("lost", 1, 0)).write.partitionBy("bucket").parquet(f"{root}/data/v=2")
+    versioned.replace_buckets(spark, root, rows(("c", 3, 0)), [0])
+    assert sorted(map(tuple, versioned.read(spark, root, schema).collect())) == [("b", 2, 1), ("c", 3, 0)]
+    assert [*map(tuple, versioned.read_buckets(spark, root, [1], schema).collect())] == [("b", 2, 1)]

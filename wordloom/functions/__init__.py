@@ -2,7 +2,6 @@
 
 from wordloom.functions.text import (
     body_terms,
-    doc_hash_terms,
     file_name,
     is_side_file,
     line_tokens,
@@ -12,7 +11,6 @@ from wordloom.functions.numeric import presented
 
 __all__ = [
     "body_terms",
-    "doc_hash_terms",
     "file_name",
     "is_side_file",
     "line_tokens",

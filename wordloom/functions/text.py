@@ -54,8 +54,3 @@ def is_side_file(path: Column | str) -> Column:
 def unix_day(ts: Column | str) -> Column:
     """Days since 1970-01-01 of a timestamp in UTC, whatever the session zone."""
     return F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int")
-
-
-def doc_hash_terms(terms: Column | str) -> Column:
-    """64-bit hashes of the distinct terms of a document, for sketches."""
-    return F.transform(F.array_distinct(_col(terms)), lambda t: F.xxhash64(t))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import body_terms, line_tokens
-from wordloom.operators.scoring import document_frequency, document_total, idf_of
 from wordloom.operators.tokens import explode_runs, explode_values, with_term_runs
 
 DEFAULT_TOP_WORDS = 100
@@ -117,15 +116,6 @@ def hapax_terms(docs: DataFrame, text_col: str = "body", id_col: str = "doc_id")
     return per_term.where(F.col("df") == 1).select("term", id_col, "n")
 
 
-def stopword_candidates(docs: DataFrame, share_min: float = 0.5, text_col: str = "body") -> DataFrame:
-    """``term, df, share, idf`` for terms in at least ``share_min`` of the rows."""
-    total = document_total(docs)
-    dfs = document_frequency(docs, text_col)
-    share = F.col("df") / total
-    return (dfs.where(share >= F.lit(share_min))
-            .select("term", "df", share.alias("share"), idf_of("df", total).alias("idf")))
-
-
 def term_anomalies(docs: DataFrame, text_col: str = "body") -> DataFrame:
     """``term, df, has_control, has_non_ascii`` for terms holding any code
     point outside U+0021..U+007E, as stored in the text.

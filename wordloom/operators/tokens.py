@@ -89,8 +89,3 @@ def max_term_count(docs: DataFrame, text_col: str = "body", id_col: str = "doc_i
     """``doc_id, term, n, max_n``: term counts with the document's largest count."""
     runs = with_term_runs(docs.select(id_col, text_col), text_col)
     return explode_runs(runs, (id_col, "max_n")).select(id_col, "term", "n", "max_n")
-
-
-def term_count_total(terms: Column) -> Column:
-    """Number of term occurrences of a terms array column."""
-    return F.size(terms).cast("long")

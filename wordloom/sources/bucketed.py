@@ -47,7 +47,10 @@ def read_table(spark: SparkSession, path: str, key: str) -> DataFrame:
 
 
 def read_or_none(spark: SparkSession, path: str, key: str) -> DataFrame | None:
+    """The rows of the table, or None where nothing is stored yet."""
     try:
         return read_table(spark, path, key)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None

@@ -42,11 +42,6 @@ def spread(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     return df.repartition(target, *keys) if keys else df.repartition(target)
 
 
-def review_bodies(spark: SparkSession, root: str, *extra: str) -> DataFrame:
-    """``doc_id, body`` (and ``extra`` columns) of every review record."""
-    return spread(read_table(spark, root, "review_docs").select("doc_id", "body", *extra), ("doc_id",))
-
-
 def count_rows(df: DataFrame) -> int:
     """Row count as a plain number (one small job)."""
     return int(df.select(F.count(F.lit(1))).first()[0])
