@@ -20,7 +20,17 @@ LOCAL_TAIL = re.compile(r"[A-Za-z0-9._%+-]*")
 IP = re.compile(r"(?<![0-9])([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN_START = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?=\x20?[A-Z0-9])")
+# How long an account is, by the country that issues it. Other codes may have any length.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+_rest = lambda least, most: re.compile(rf"(?:\x20?[A-Z0-9]){{{least},{most}}}(?![A-Za-z0-9])")
+IBAN_REST = {code: _rest(n - 4, n - 4) for n, codes in IBAN_COUNTRIES.items() for code in codes.split()}
+ANY_REST = _rest(11, 30)
 NUMBER = re.compile(r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])")
 NOT_DIGIT = re.compile("[^0-9]+")
 KINDS = ("email", "ip", "card", "phone", "iban", "number")
@@ -56,6 +66,18 @@ def emails(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def ibans(text: str) -> list[tuple[int, int]]:
+    """Spans of valid IBANs. Each has its country's length, so upper-case words
+    or numbers behind it don't count as part of it."""
+    found, after = [], 0
+    for m in IBAN_START.finditer(text):
+        rest = IBAN_REST.get(m[1], ANY_REST).match(text, m.end()) if m.start() >= after else None
+        if rest and mod97(text[m.start():rest.end()].replace(" ", "")):
+            after = rest.end()
+            found.append((m.start(), after))
+    return found
+
+
 def score(kind: str, text: str, start: int) -> float:
     """The kind's score, raised by a fitting word just before the span."""
     context = CONTEXT.get(kind)
@@ -73,9 +95,7 @@ def personal_data(text: str) -> list[tuple[str, int, int]]:
             found.append(("card", *m.span()))
     if "+" in text:
         found += [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= len(NOT_DIGIT.sub("", m[0])) <= 15]
-    for m in IBAN.finditer(text):
-        if 15 <= len(account := m[0].replace(" ", "")) <= 34 and mod97(account):
-            found.append(("iban", *m.span()))
+    found += [("iban", *s) for s in ibans(text)]
     found += [("number", *m.span()) for m in NUMBER.finditer(text)]
     return [s for s in found if score(s[0], text, s[1]) >= LEAST_SCORE]
 
