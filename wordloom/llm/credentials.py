@@ -22,8 +22,9 @@ ASSIGN_CHARS, ACCESS_CHARS, HEX_CHARS = 6, 20, 24
 STANDALONE = ("assign", "access", "hex")
 
 # Weak parts, by the role they play in a credential. A blank line ends a scope.
+# Account names may follow an underscore, as in DB_USER.
 ACCOUNT = re.compile(
-    r"""\b(?:client_?id|user_?name|user|login|account|access_?key_?id)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", re.I | re.A)
+    r"""(?<![A-Za-z0-9])(?:client_?id|user_?name|user|login|account|access_?key_?id)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", re.I | re.A)
 ENDPOINT = re.compile(r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]+""")
 OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?![A-Za-z0-9+/_-])")
 BLANK_LINE = re.compile(r"\n[\x20\t\r]*\n")
@@ -46,10 +47,13 @@ def standalone_secrets(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], STANDALONE.index(s[0])))
 
 
-def weak_parts(text: str) -> list[tuple[str, int, int]]:
-    """Account names, endpoints and opaque values; none if only values occur."""
-    parts = [("account", *m.span()) for m in ACCOUNT.finditer(text)]
-    parts += [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]
+def weak_parts(text: str, identifiers: list[tuple[int, int]]) -> list[tuple[str, int, int]]:
+    """Account names, among them the ``identifiers`` already found, endpoints
+    and opaque values; none if only values occur."""
+    parts = [("account", *s) for s in identifiers]
+    if ":" in text or "=" in text:
+        parts += [("account", *m.span()) for m in ACCOUNT.finditer(text)]
+        parts += [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]
     if parts:
         parts += [("value", *m.span()) for m in OPAQUE.finditer(text)
                   if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) and entropy(m[0]) >= OPAQUE_BITS]
@@ -81,9 +85,10 @@ def linked_parts(parts: list[tuple[str, int, int]], reach: int = SCOPE_CHARS) ->
 def secrets(text: str) -> list[tuple[str, int, int]]:
     """All reported spans of one text by start: the standalone secrets, and
     the weak parts outside of them that complete each other. A standalone
-    secret also serves as the value of an account or endpoint beside it."""
+    secret also serves as the value of an account or endpoint beside it, and
+    an access key's identifier as the account of a value beside it."""
     found = standalone_secrets(text)
-    weak = weak_parts(text) if ":" in text or "=" in text else []
+    weak = weak_parts(text, [(start, end) for kind, start, end in found if kind == "access"])
     if not weak:
         return found
     breaks = [("", *m.span()) for m in BLANK_LINE.finditer(text)]
