@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.llm import (
+    alignment,
     credentials,
     decontamination,
     language_model,
@@ -127,6 +128,15 @@ def sentencepiece_encoding(spark: SparkSession, root: str) -> DataFrame:
     return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces")
 
 
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with a
+    digest of the groups and how usual its links are in the whole table."""
+    aligned = alignment.align_tokenizers(_texts(spark, root))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies of every document, and the one that is kept."""
     groups = near_duplicate_groups(_texts(spark, root))
