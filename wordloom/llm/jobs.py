@@ -22,6 +22,7 @@ from wordloom.llm import (
     urls,
 )
 from wordloom.llm.near_duplicates import near_duplicate_groups
+from wordloom.llm.repeats import remove_repeats
 from wordloom.llm.texts import of_kinds, spans_text
 from wordloom.sources.tables import read_table
 
@@ -137,6 +138,15 @@ def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document also occurs elsewhere in the table, and a
+    digest of the rest."""
+    found = remove_repeats(_texts(spark, root), keep_first=False)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies of every document, and the one that is kept."""
     groups = near_duplicate_groups(_texts(spark, root))
