@@ -20,10 +20,12 @@ from wordloom.llm import (
     quality,
     toxicity,
     urls,
+    variants,
 )
 from wordloom.llm.near_duplicates import near_duplicate_groups
 from wordloom.llm.repeats import remove_repeats
 from wordloom.llm.texts import of_kinds, spans_text
+from wordloom.session import stored
 from wordloom.sources.tables import read_table
 
 
@@ -147,6 +149,17 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
                         F.sha2("kept", 256).alias("kept_sha256"))
 
 
+# One in so many of a document's distinct words loses a letter before variants are searched.
+LETTER_DROPPED = 97
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """The words of all documents with the more frequent word that each is a
+    variant of. Some words get a typing error first, to be found again."""
+    words = variants.word_counts(_texts(spark, root), drop_letter_every=LETTER_DROPPED)
+    return variants.spelling_variants(stored(words, "words"))
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies of every document, and the one that is kept."""
     groups = near_duplicate_groups(_texts(spark, root))
