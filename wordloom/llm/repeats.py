@@ -23,8 +23,9 @@ from wordloom.session import stored
 
 LENGTH = 200
 GRAM = 72
-# Strings of one stretch; fewer than LENGTH, so that its first and last string hold all of it.
-STRETCH = 128
+# Strings that can hold one 72-byte string, and so the most of one stretch. They are
+# fewer than LENGTH, so that its first and its last string hold all of it.
+STRETCH = LENGTH - GRAM + 1
 # Bytes that are hashed at a time.
 CHUNK_BYTES = 150_000
 # Stretches that one task compares at a time, and the most of one key among them.
@@ -60,11 +61,10 @@ def stretches(blocks: list[bytes]) -> tuple[np.ndarray, ...]:
     lengths = np.array([*map(len, blocks)])
     begins = lengths.cumsum() - lengths
     grams, strings = string_hashes(np.frombuffer(b"".join(blocks), np.uint8), GRAM, LENGTH)
-    width = LENGTH - GRAM + 1
     keys, span = grams, 1
-    while 2 * span <= width:
+    while 2 * span <= STRETCH:
         keys, span = np.minimum(keys[:-span], keys[span:]), 2 * span
-    keys = np.minimum(keys[:len(strings)], keys[width - span:][:len(strings)])
+    keys = np.minimum(keys[:len(strings)], keys[STRETCH - span:][:len(strings)])
     for end in (begins + lengths)[:-1]:  # strings that run on into the next block are none
         keys[end - LENGTH + 1:end] = _NONE
     new = np.concatenate([[True], keys[1:] != keys[:-1]])
@@ -75,9 +75,9 @@ def stretches(blocks: list[bytes]) -> tuple[np.ndarray, ...]:
     real = keys[cuts] != _NONE
     cuts, sizes = cuts[real], sizes[real]
     ends = cuts + sizes - 1
-    around = sliding_window_view(grams, width)
+    around = sliding_window_view(grams, STRETCH)
     first = cuts + around[cuts].argmin(1)
-    last = ends + width - 1 - around[ends][:, ::-1].argmin(1)
+    last = ends + STRETCH - 1 - around[ends][:, ::-1].argmin(1)
     whole = (strings[cuts] * _STEP + strings[ends]) * _STEP + sizes.astype(np.uint64)
     block = np.searchsorted(begins, cuts, "right") - 1
     return block, cuts - begins[block], sizes, keys[cuts].view(np.int64), whole.view(np.int64), first != last
