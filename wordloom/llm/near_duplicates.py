@@ -27,8 +27,10 @@ HASHES = BANDS * ROWS
 LEAST_EQUAL = 0.63
 # Ids that one broadcast may hold (8 bytes each); more are joined by shuffling.
 BROADCAST_IDS = 4_000_000
-# Bucket members that one task compares at a time.
-BLOCK_MEMBERS = 2000
+# Group members that one task compares at a time, and the most that buckets
+# with common members may hold to be compared as one group.
+BLOCK_MEMBERS = 2500
+MERGED_MEMBERS = 4 * BLOCK_MEMBERS
 
 _seeds = np.random.default_rng(20_011)
 _FACTORS = _seeds.integers(0, 2**63, HASHES, dtype=np.uint64) * 2 + 1
@@ -71,25 +73,17 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's set size, set digest, band hashes and short signature."""
+    """Each document's set size, set digest and signature: a byte of every minimum."""
     def sketch(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
         full = [k for k, s in enumerate(sets) if len(s)]
-        bands: list = [None] * len(sets)
         short: list = [None] * len(sets)
         if full:
-            minima = _mixed(signatures([sets[k] for k in full]))
-            rows = minima.reshape(len(full), BANDS, ROWS)
-            keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(full), BANDS))
-            for r in range(ROWS):
-                keys = _mixed(keys * _PLACES[0] + rows[:, :, r])
-            low = minima.astype(np.uint8)
-            for k, key, row in zip(full, keys.view(np.int64), low):
-                bands[k], short[k] = key, row.tobytes()
+            for k, row in zip(full, _mixed(signatures([sets[k] for k in full])).astype(np.uint8)):
+                short[k] = row.tobytes()
         return pa.RecordBatch.from_arrays([
             pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
             pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-            pa.array(bands, pa.list_(pa.int64())), pa.array(short, pa.binary())],
-            names=["doc_id", "n_shingles", "digest", "bands", "signature"])
+            pa.array(short, pa.binary())], names=["doc_id", "n_shingles", "digest", "signature"])
 
     for batch in batches:
         ids, sets, size = [], [], 0
@@ -137,13 +131,25 @@ def with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFra
     return docs.join(F.broadcast(ids) if few else ids, docs["doc_id"] == ids["id"], how)
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``a, b`` pairs whose texts are similar, told by signatures and then by full sets."""
-    side = lambda table, name, value: table.select(F.col("id").alias(name), F.col(value).alias(f"{value}_{name}"))
-    screened = (pairs.join(side(sketches, "a", "signature"), "a").join(side(sketches, "b", "signature"), "b")
-                .where(_promising("signature_a", "signature_b")).select("a", "b"))
-    full = screened.join(side(texts, "a", "text"), "a").join(side(texts, "b", "text"), "b")
-    return checkpointed(full.where(_similar("text_b", "text_a")).select("a", "b"))
+def _side(table: DataFrame, name: str, value: str) -> DataFrame:
+    return table.select(F.col("id").alias(name), F.col(value).alias(f"{value}_{name}"))
+
+
+def _star_links(stars: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``a, b`` pairs whose texts are similar, told by signatures and then
+    by full sets, but for those that other links join anyway. Each document is
+    first compared with one centre only, so that few texts travel."""
+    def similar(pairs: DataFrame) -> DataFrame:
+        full = pairs.join(_side(texts, "a", "text"), "a").join(_side(texts, "b", "text"), "b")
+        return checkpointed(full.where(_similar("text_b", "text_a")).select("a", "b"))
+
+    screened = checkpointed(stars.join(_side(sketches, "a", "signature"), "a").join(_side(sketches, "b", "signature"), "b")
+                            .where(_promising("signature_a", "signature_b")).select("a", "b"))
+    links = similar(screened.groupBy("a").agg(F.min("b").alias("b")))
+    placed = connected_components(links)
+    apart = screened.join(_side(placed, "a", "component"), "a", "left").join(_side(placed, "b", "component"), "b", "left").where(
+        F.coalesce("component_a", "a") != F.coalesce("component_b", "b"))
+    return links.union(similar(apart.select("a", "b")))
 
 
 def _common(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
@@ -154,22 +160,24 @@ def _common(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
 
 
 def _links_across(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links between the members of one bucket (or of two blocks of them) that
-    join components. Every pair is looked at in the first band that it shares,
-    screened by signatures and confirmed on full sets."""
+    """Links between the members of one group (or of two blocks of them) that
+    join components, screened by signatures and confirmed on full sets. If the
+    group is the bucket of one band, a pair is left to the first band it shares."""
     rows = rows.sort_values("id")
     signature = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(-1, HASHES)
-    bands = np.stack(rows["bands"].to_numpy())
     sets = [shingle_hashes(t) for t in rows["text"]]
     sizes = np.array([*map(len, sets)])
     ids, component, block = (rows[c].to_numpy().copy() for c in ("id", "component", "block"))
-    bucket = rows["bucket"].iat[0]
+    band = rows["band"].iat[0]
     one_block = rows["first"].iat[0] == rows["second"].iat[0]
     links = []
     for k in range(len(rows) - 1):
         at = np.flatnonzero((component[k + 1:] != component[k]) & (one_block | (block[k + 1:] != block[k]))) + k + 1
-        at = at[(signature[at] == signature[k]).mean(1) >= LEAST_EQUAL]
-        at = at[bands[at, (bands[at] == bands[k]).argmax(1)] == bucket]
+        equal = signature[at] == signature[k]
+        chosen = equal.mean(1) >= LEAST_EQUAL
+        if band >= 0:
+            chosen &= equal.reshape(-1, BANDS, ROWS).all(2).argmax(1) == band
+        at = at[chosen]
         if not len(at):
             continue
         common = _common(sets[k], [sets[j] for j in at])
@@ -182,15 +190,27 @@ def _links_across(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _remaining_links(members: DataFrame, components: DataFrame, details: DataFrame) -> DataFrame:
     """Links within buckets of three or more that those found so far leave in
-    different components. Large buckets are compared block by block."""
+    different components.
+
+    Buckets with common members are compared as one group, so that each text
+    travels once. Where that would make a group too large, every bucket stays
+    on its own; large ones are compared block by block.
+    """
     placed = members.where("n > 2").join(components, "id", "left").select(
-        "bucket", "id", "n", F.coalesce("component", "id").alias("component"))
+        "band", "bucket", "center", "id", "n", F.coalesce("component", "id").alias("component"))
     apart = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    open_rows = checkpointed(placed.join(apart.select("bucket"), "bucket"))
+    merged = connected_components(open_rows.select("id", "center"))
+    grouped = open_rows.join(merged.select("id", F.col("component").alias("group")), "id", "left").withColumn("group", F.coalesce("group", "id"))
+    sizes = checkpointed(grouped.groupBy("group").agg(F.countDistinct("id").alias("size")))
+    grouped = grouped.join(sizes, "group")
+    small = F.col("size") <= MERGED_MEMBERS
+    rows = grouped.where(small).select("id", "component", "group", F.col("size").alias("n"), F.lit(-1).alias("band")).distinct().union(
+        grouped.where(~small).select("id", "component", F.col("bucket").alias("group"), "n", "band"))
     blocks = F.ceil(F.col("n") / BLOCK_MEMBERS)
-    open_rows = placed.join(apart.select("bucket"), "bucket").withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-    spread = open_rows.select("*", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other")).select(
-        "bucket", "id", "component", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-    return checkpointed(spread.join(details, "id").groupBy("bucket", "first", "second").applyInPandas(
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    spread = dealt.select("id", "component", "group", "band", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+    return checkpointed(spread.join(details, "id").groupBy("group", "band", "first", "second").applyInPandas(
         _links_across, "a long, b long").distinct())
 
 
@@ -208,20 +228,20 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     large groups of copies cost no all-pairs search.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    sketched = checkpointed(docs.mapInArrow(
-        _sketched, "doc_id long, n_shingles long, digest binary, bands array<long>, signature binary"))
+    sketched = checkpointed(docs.mapInArrow(_sketched, "doc_id long, n_shingles long, digest binary, signature binary"))
     distinct = checkpointed(sketched.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("signature").alias("signature")))
+        F.min("doc_id").alias("id"), F.first("signature").alias("signature")))
 
-    banded = distinct.select("id", F.explode("bands").alias("bucket"))
+    rows_of_band = lambda k: F.substring("signature", k * ROWS + 1, ROWS)
+    banded = distinct.select("id", F.posexplode(F.array(*[F.xxhash64(F.lit(k), rows_of_band(k)) for k in range(BANDS)])).alias("band", "bucket"))
     buckets = checkpointed(banded.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("center")).where("n > 1"))
     members = checkpointed(banded.join(buckets, "bucket"))
-    sketches = with_ids(distinct.select(F.col("id").alias("doc_id"), "signature", "bands"), members.select("id").distinct())
-    sketches = sketches.select(F.col("doc_id").alias("id"), "signature", "bands")
-    texts = checkpointed(with_ids(docs, members.select("id").distinct()).dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), "text"))
+    of_members = members.select("id").distinct()
+    sketches = with_ids(distinct.select(F.col("id").alias("doc_id"), "signature"), of_members).withColumnRenamed("doc_id", "id")
+    texts = checkpointed(with_ids(docs, of_members).dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), "text"))
 
     stars = members.where("id != center").select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()
-    components = connected_components(_confirmed(stars, sketches, texts))
+    components = connected_components(_star_links(stars, sketches, texts))
     more = _remaining_links(members, components, sketches.join(texts, "id"))
     placed = lambda name: components.select(F.col("id").alias(name), F.col("component").alias(f"of_{name}"))
     between = more.join(placed("a"), "a", "left").join(placed("b"), "b", "left").select(
