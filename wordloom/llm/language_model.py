@@ -1,7 +1,6 @@
-"""Language-model scores: the code length of every document by partial
-matching. The longest context is a whole word, predicted as often as the
-corpus uses it; a word that the corpus lacks escapes to the byte model, which
-spells it out from ever shorter contexts."""
+"""Language-model scores: the code length of every document by prediction by
+partial matching, and its words' probability under plain frequencies, to
+compare it with."""
 
 from __future__ import annotations
 
@@ -9,17 +8,18 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.byte_model import byte_model, trigram_counts
+from wordloom.llm.byte_model import byte_model, gram_counts
 from wordloom.session import checkpointed
 
 # Words used for more than one in so many tokens are looked up in each task:
 # there are fewer than this many of them, whatever the corpus. All others are
 # joined, and none of those is frequent enough to burden one task.
-FREQUENT_SHARE = 100_000
+FREQUENT_SHARE = 200_000
 # Distinct words that a task counts before it passes them on.
 HELD_WORDS = 300_000
 # Stands for the end of a text among its words, which are never empty.
@@ -38,41 +38,40 @@ def tokens(text: bytes | None) -> list[bytes]:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and of the byte trigrams of words, as they gather in a task."""
+    """Counts of words and of byte contexts, as they gather in a task."""
     def rows(words, codes, counts):
         n = len(counts)
         return pa.RecordBatch.from_arrays([
             pa.array(words if words is not None else [None] * n, pa.binary()),
-            pa.array(codes if codes is not None else [None] * n, pa.int32()), pa.array(counts, pa.int64())],
+            pa.array(codes if codes is not None else [None] * n, pa.int64()), pa.array(counts, pa.int64())],
             names=["word", "code", "n"])
 
     held: Counter[bytes] = Counter()
     for batch in batches:
         texts = []
         for t in batch.column(0):
-            words = (t.as_py() or b"").lower().split()
-            texts.append(b" ".join([*words, b""]))
-            held.update(words)
+            texts.append((t.as_py() or b"").lower())
+            held.update(texts[-1].split())
             if len(held) > HELD_WORDS:
                 yield rows(list(held), None, list(held.values()))
                 held.clear()
         held[END_WORD] += len(texts)
-        for codes, counts in trigram_counts(texts):
-            yield rows(None, codes.astype("int32"), counts)
+        for codes, counts in gram_counts(texts):
+            yield rows(None, codes, counts)
     if held:
         yield rows(list(held), None, list(held.values()))
 
 
 def corpus_counts(texts: DataFrame) -> DataFrame:
     """``word, code, n`` over all rows of a one-column table of texts: how often
-    each word (``code`` null) and each byte trigram of the words between single
-    spaces (``word`` null) occurs."""
-    counted = texts.mapInArrow(_counted, "word binary, code int, n long")
+    each word (``code`` null) and each byte with the five before it (``word``
+    null) occurs."""
+    counted = texts.mapInArrow(_counted, "word binary, code long, n long")
     return counted.groupBy("word", "code").agg(F.sum("n").alias("n"))
 
 
-SCORED = ("doc_id long, text_crc long, word binary, n long, n_tokens long, n_known long, "
-          "frequent_score double, score double")
+SCORED = {"doc_id": pa.int64(), "text_crc": pa.int64(), "word": pa.binary(), "n": pa.int32(), "n_tokens": pa.int64(),
+          "n_known": pa.int64(), "frequent_score": pa.float64(), "score": pa.float64()}
 
 
 def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", folds: int = 10) -> DataFrame:
@@ -80,12 +79,11 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fol
     train_tokens, base_score, score``.
 
     The models learn from all documents that are not held out. ``score`` is
-    the log10 probability of the lower-cased text's words and its end by
-    partial matching: a known word has its share of all training tokens, less
-    the share that escapes (one for every distinct word), and an unknown one
-    that escape times its spelling under the byte model. ``base_score`` is
-    their log10 probability under smoothed frequencies alone, and ``n_known``
-    says how many tokens the training part has. A null text is an
+    the log10 probability of the whole lower-cased text and its end: every byte
+    is predicted from the longest context that the training part knows, of up
+    to five bytes. ``base_score`` is that of its words and its end under
+    smoothed frequencies alone, and ``n_known`` says how many of these
+    ``n_tokens`` the training part has. A null text is an
     empty one, which has its end as the only token; repeated rows each keep
     their result; other columns of ``docs`` are left out.
     """
@@ -95,56 +93,45 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fol
     trained, distinct = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
     frequent = words.where(F.col("seen") * FREQUENT_SHARE > trained)
     below = trained + SMOOTHING * (distinct + 1)
-    # The escape to spelling weighs as much as there are distinct words, a new one included.
-    escapes = distinct + 1
-    matched = trained + escapes
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(({bytes(w): n for w, n in frequent.collect()}, byte_model(counts.where("code IS NOT NULL"))))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row with what the task knows of each document, and one for each of
-        its other words, whose ``score`` is that of its spelling."""
-        import numpy as np
-
+        its words that must be looked up elsewhere."""
         known, model = shared.value
         for batch in batches:
-            out: list[list] = [[] for _ in range(8)]
+            texts = [(t.as_py() or b"").lower() for t in batch.column(1)]
+            out: list[list] = [[] for _ in SCORED]
 
             def flush() -> pa.RecordBatch:
-                kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
-                names = [c.split()[0] for c in SCORED.split(", ")]
-                made = pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds)], names=names)
+                made = pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, SCORED.values())], names=[*SCORED])
                 for c in out:
                     c.clear()
                 return made
 
-            for one, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                content = (value.as_py() or b"").lower()
+            for one, content, score in zip(batch.column(0).to_pylist(), texts, model.scores(texts)):
                 crc, all_words = zlib.crc32(content), tokens(content)
                 found = [known.get(w, 0) for w in all_words]
                 rare = Counter(w for w, n in zip(all_words, found) if not n)
                 seen = np.array([n for n in found if n], dtype=np.float64)
                 base = float(np.log10((seen + SMOOTHING) / below).sum())
-                score = float(np.log10(seen / matched).sum())
                 # The document's own row meets no word in the join: words hold no space.
-                summary = (one, crc, b" %d" % crc, 0, len(all_words), len(seen), base, score)
-                for column, x in zip(out, summary):
+                for column, x in zip(out, (one, crc, b" %d" % crc, 0, len(all_words), len(seen), base, score)):
                     column.append(x)
                 n = len(rare)
-                for column, x in zip(out, ([one] * n, [crc] * n, rare.keys(), rare.values(), *[[None] * n] * 3, model.spellings([*rare]))):
+                for column, x in zip(out, ([one] * n, [crc] * n, rare.keys(), rare.values(), *[[None] * n] * 4)):
                     column.extend(x)
                 if len(out[0]) > 50_000:
                     yield flush()
             yield flush()
 
-    parts = docs.mapInArrow(scored, SCORED)
+    parts = docs.mapInArrow(scored, "doc_id long, text_crc long, word binary, n int, n_tokens long, n_known long, "
+                                    "frequent_score double, score double")
     rare_words = words.where(F.col("seen") * FREQUENT_SHARE <= trained)
     n, seen = F.col("n"), F.coalesce("seen", F.lit(0))
-    log_share = F.when(seen > 0, F.log10(seen / F.lit(matched))).otherwise(
-        F.log10(F.lit(escapes / matched)) + F.col("score"))
     joined = parts.join(rare_words, "word", "left").select(
-        "doc_id", "text_crc", "n_tokens", "n_known", "frequent_score",
-        F.when(F.col("n_tokens").isNotNull(), F.col("score")).alias("score"), (n * log_share).alias("rare_matched"),
+        "doc_id", "text_crc", "n_tokens", "n_known", "frequent_score", "score",
         (n * F.log10((seen + SMOOTHING) / F.lit(below))).alias("rare_score"),
         F.when(seen > 0, n).otherwise(0).alias("rare_known"))
     # Repeated rows come together here: their words count once for each copy.
@@ -153,7 +140,7 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fol
         copies.alias("copies"), F.max("n_tokens").alias("n_tokens"),
         (F.max("n_known") + F.sum("rare_known") / copies).cast("long").alias("n_known"),
         (F.max("frequent_score") + F.sum("rare_score") / copies).alias("base_score"),
-        (F.max("score") + F.sum("rare_matched") / copies).alias("score"))
+        F.max("score").alias("score"))
     return together.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
         "doc_id", held_out("doc_id", folds).alias("held_out"), "n_tokens", "n_known",
         F.lit(trained).cast("long").alias("train_tokens"), "base_score", "score")
