@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from wordloom.session import checkpointed
 
+# Links that one task takes on: few links would else leave many tiny files at every step.
+TASK_LINKS = 500_000
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Ties every node's larger neighbours to its smallest one."""
@@ -39,4 +42,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         if now == state or not now[0]:
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
         state = now
-        edges = checkpointed(_small_star(_large_star(edges).distinct()).distinct())
+        tasks = now[0] // TASK_LINKS + 1
+        large = _large_star(edges.coalesce(tasks)).coalesce(tasks).distinct().coalesce(tasks)
+        edges = checkpointed(_small_star(large).coalesce(tasks).distinct().coalesce(tasks))
