@@ -47,17 +47,30 @@ def standalone_secrets(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], STANDALONE.index(s[0])))
 
 
-def weak_parts(text: str, identifiers: list[tuple[int, int]]) -> list[tuple[str, int, int]]:
-    """Account names, among them the ``identifiers`` already found, endpoints
-    and opaque values; none if only values occur."""
-    parts = [("account", *s) for s in identifiers]
+def outside(spans: list[tuple[int, int]], partners: list[tuple[str, int, int]], size: int) -> list[tuple[int, int]]:
+    """The spans of a text of ``size`` characters that overlap no partner: what
+    is part of a link or an account's name doesn't complete it."""
+    covered = bytearray(size if partners else 0)
+    for _, start, end in partners:
+        covered[start:end] = b"\1" * (end - start)
+    return [s for s in spans if 1 not in covered[s[0]:s[1]]]
+
+
+def weak_parts(text: str, found: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """Account names, among them the access key identifiers ``found`` alone,
+    endpoints, and the values outside of them, among these all that is
+    ``found`` alone; nothing if only values occur."""
+    partners = []
     if ":" in text or "=" in text:
-        parts += [("account", *m.span()) for m in ACCOUNT.finditer(text)]
-        parts += [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]
-    if parts:
-        parts += [("value", *m.span()) for m in OPAQUE.finditer(text)
-                  if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) and entropy(m[0]) >= OPAQUE_BITS]
-    return parts
+        partners += [("account", *m.span()) for m in ACCOUNT.finditer(text)]
+        partners += [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]
+    identifiers = [("account", start, end) for kind, start, end in found if kind == "access"]
+    if not partners + identifiers:
+        return []
+    values = [m.span() for m in OPAQUE.finditer(text)
+              if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) and entropy(m[0]) >= OPAQUE_BITS]
+    values += [(start, end) for _, start, end in found]
+    return partners + identifiers + [("value", *s) for s in outside(values, partners, len(text))]
 
 
 def linked_parts(parts: list[tuple[str, int, int]], reach: int = SCOPE_CHARS) -> list[tuple[str, int, int]]:
@@ -88,12 +101,11 @@ def secrets(text: str) -> list[tuple[str, int, int]]:
     secret also serves as the value of an account or endpoint beside it, and
     an access key's identifier as the account of a value beside it."""
     found = standalone_secrets(text)
-    weak = weak_parts(text, [(start, end) for kind, start, end in found if kind == "access"])
+    weak = weak_parts(text, found)
     if not weak:
         return found
     breaks = [("", *m.span()) for m in BLANK_LINE.finditer(text)]
-    values = [("value", start, end) for _, start, end in found]
-    linked = linked_parts(sorted(weak + values + breaks, key=lambda p: p[1:]))
+    linked = linked_parts(sorted(weak + breaks, key=lambda p: p[1:]))
     taken = bytearray(len(text))
     for _, start, end in found:
         taken[start:end] = b"\1" * (end - start)

@@ -15,8 +15,8 @@ from wordloom.session import checkpointed
 # Phrases that count wherever their words stand consecutively, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Notices by label, by their telling words. A line of a document holds one if
-# it has enough of them.
+# Notices by label, by their telling words. A block of a document's text holds
+# one if it has enough of them.
 NOTICES = (
     ("apache-2.0", "licensed apache license version 2 0"),
     ("mit", "released mit license"),
@@ -32,6 +32,9 @@ NOTICES = (
     ("reserved", "copyright all rights reserved"),
 )
 CONTAINMENT = 0.8
+# A block starts at every 16th word and has 32, whatever lines they stand in;
+# so any 17 words in a row lie in one, and a notice takes no more.
+BLOCK_STEP = 16
 
 # Words are runs of digits, letters and all non-ASCII characters.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -74,32 +77,32 @@ def all_true(tests: list[Column]) -> Column:
 
 
 def known_words(text: Column, vocabulary: Iterable[str], least: int) -> Column:
-    """``n_words`` of the text, and ``lines``: the distinct words of
-    ``vocabulary`` in each line that has ``least`` of them or more."""
-    spellings = sorted({form for w in vocabulary for form in (w, w.capitalize(), w.upper())})
+    """``n_words`` of the text, and ``blocks``: the distinct words of
+    ``vocabulary`` in each block that has ``least`` of them or more."""
+    vocabulary = sorted(vocabulary)
 
-    def line(words: Column) -> Column:
-        known = F.filter(words, lambda w: w.isin(spellings))
-        return F.struct(F.size(words).alias("n"), F.when(F.size(known) >= least, F.array_distinct(lowered(known))).alias("known"))
+    def blocks(marked: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.greatest(F.size(marked) - 1, F.lit(0)) / BLOCK_STEP).cast("int"))
+        return F.transform(numbers, lambda k: F.array_distinct(F.array_compact(F.slice(marked, k * BLOCK_STEP + 1, 2 * BLOCK_STEP))))
 
-    lines = F.transform(F.split(text, "\n"), lambda x: let(words_of(x), line))
-    return let(lines, lambda x: F.struct(
-        F.aggregate(x, F.lit(0).cast("long"), lambda n, one: n + one["n"]).alias("n_words"),
-        F.array_distinct(F.filter(x["known"], lambda k: F.size(k) >= least)).alias("lines")))
+    marked = F.transform(words_of(F.translate(text, _UPPER, _LOWER)), lambda w: F.when(w.isin(vocabulary), w))
+    return let(marked, lambda m: F.struct(
+        F.size(m).cast("long").alias("n_words"),
+        F.array_distinct(F.filter(blocks(m), lambda known: F.size(known) >= least)).alias("blocks")))
 
 
-def notice_matches(lines: DataFrame, notices=NOTICES, containment: float = CONTAINMENT) -> DataFrame:
-    """``row, labels, score`` from ``row, words`` (a line's known words): the
-    notices of which a line holds a share of ``containment`` or more, and the
+def notice_matches(blocks: DataFrame, notices=NOTICES, containment: float = CONTAINMENT) -> DataFrame:
+    """``row, labels, score`` from ``row, words`` (a block's known words): the
+    notices of which a block holds a share of ``containment`` or more, and the
     largest share.
 
     An exact join on rare words: with the words of both sides in the order of
-    their frequency over all lines, a line that holds enough of a notice has
+    their frequency over all blocks, a block that holds enough of a notice has
     one of the notice's first (rarest) words. Pairs that share one are cut by
-    the line's length and by the positions of the shared word, then counted.
+    the block's length and by the positions of the shared word, then counted.
     """
     sets = [(label, {*notice.split()}) for label, notice in notices]
-    counts = lines.select(F.explode("words").alias("word")).groupBy("word").count()
+    counts = blocks.select(F.explode("words").alias("word")).groupBy("word").count()
     used = {word: n for word, n in counts.collect()}  # a row for each word of the notices at most
     order = sorted(set().union(*[words for _, words in sets]), key=lambda w: (used.get(w, 0), w))
     prefixes = []
@@ -107,22 +110,22 @@ def notice_matches(lines: DataFrame, notices=NOTICES, containment: float = CONTA
         ranked = [w for w in order if w in words]
         needed = least_shared(len(ranked), containment)
         prefixes += [(w, at, label, ranked, needed) for at, w in enumerate(ranked[:len(ranked) - needed + 1])]
-    index = lines.sparkSession.createDataFrame(
+    index = blocks.sparkSession.createDataFrame(
         prefixes, "word string, notice_at int, label string, notice array<string>, needed int")
 
     first_words = F.array(*[F.lit(w) for w in sorted({p[0] for p in prefixes})])
-    ordered = lines.where(F.arrays_overlap("words", first_words)).select(
+    ordered = blocks.where(F.arrays_overlap("words", first_words)).select(
         "row", F.array_intersect(F.array(*[F.lit(w) for w in order]), "words").alias("words"))
-    shared = ordered.select("row", "words", F.posexplode("words").alias("line_at", "word")).join(F.broadcast(index), "word")
+    shared = ordered.select("row", "words", F.posexplode("words").alias("block_at", "word")).join(F.broadcast(index), "word")
     possible = shared.where(
         (F.size("words") >= F.col("needed"))
-        & (F.least(F.size("notice") - F.col("notice_at"), F.size("words") - F.col("line_at")) >= F.col("needed")))
+        & (F.least(F.size("notice") - F.col("notice_at"), F.size("words") - F.col("block_at")) >= F.col("needed")))
     counted = possible.withColumn("n", F.size(F.array_intersect("words", "notice"))).where("n >= needed")
     return counted.groupBy("row").agg(F.collect_set("label").alias("labels"), F.max(F.col("n") / F.size("notice")).alias("score"))
 
 
 def least_shared(n_words: int, containment: float) -> int:
-    """How many of a notice's words a line needs."""
+    """How many of a notice's words a block needs."""
     return math.ceil(containment * n_words - 1e-9)
 
 
@@ -130,7 +133,7 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n
                   containment: float = CONTAINMENT) -> DataFrame:
     """One row per document: ``doc_id, n_words, places`` (for each of
     ``PHRASES`` where it starts, in words from 0), ``notice_labels`` and
-    ``score`` (the largest share of a notice in one line, 1 for a phrase).
+    ``score`` (the largest share of a notice in one block, 1 for a phrase).
 
     Whole texts are read once; what they hold of the notices' words is kept in
     the shared checkpoint folder for the join. A null or empty text has no
@@ -143,7 +146,7 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n
         F.col(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("row"),
         phrase_places(content, PHRASES).alias("places"),
         known_words(content, {w for notice, _ in sizes for w in notice.split()}, min(n for _, n in sizes)).alias("known")))
-    matches = notice_matches(scanned.select("row", F.explode("known.lines").alias("words")), notices, containment)
+    matches = notice_matches(scanned.select("row", F.explode("known.blocks").alias("words")), notices, containment)
     phrase = F.exists("places", lambda p: F.size(p) > 0)
     return scanned.join(matches, "row", "left").select(
         "doc_id", "known.n_words", "places",
