@@ -8,7 +8,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
+
 from wordloom.operators import counts, document_store, scoring
+from wordloom.plans import streams
 from wordloom.session import fresh_path
 from wordloom.sources import bucketed
 from wordloom.streaming import jobs as stream_jobs
@@ -135,3 +138,11 @@ def test_daily_trending_counts_by_arrival_time_alone(spark, scratch):
         _run(stream_jobs.start_daily_trending(spark, os.path.join(src, "*"), schema, counts_path, trending, ckpt))
     got = sorted(tuple(r) for r in stream_jobs.trending_table(spark, trending).collect())
     assert got == [(day.date(), 1, "old", 2), (day.date(), 2, "film", 1)]
+
+
+def test_empty_tables_give_no_counts(spark, tiny_root, scratch):
+    for name in ("text_lines", "review_docs"):
+        empty = pq.read_table(os.path.join(tiny_root, f"{name}.parquet")).slice(0, 0)
+        pq.write_table(empty, os.path.join(scratch, f"{name}.parquet"))
+    assert streams.streaming_word_count(spark, scratch).collect() == []
+    assert streams.streaming_document_frequency(spark, scratch).collect() == []
