@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+
+import pytest
 
 from wordloom.operators import document_store, incremental, scoring, versions
 from wordloom.session import fresh_path
-from wordloom.sources import versioned
+from wordloom.sources.versioned import KeyedTable
 
 REVIEW_SCHEMA = ("doc_id long, movie_id long, rating int, posted_at timestamp, ingested_at timestamp, "
                  "source_path string, body string")
@@ -90,40 +93,74 @@ def test_incremental_document_frequency_equals_recount(spark):
     corpus_before = spark.createDataFrame([(1, "a b"), (2, "b c"), (3, "c")], "doc_id long, body string")
     corpus_after = spark.createDataFrame([(1, "a d"), (3, "c")], "doc_id long, body string")
     path = fresh_path(spark, "test-df")
-    incremental.write_bucketed(scoring.document_frequency(corpus_before), path, buckets=4)
-    incremental.update_document_frequency(spark, path, old, new, buckets=4)
+    incremental.write_terms(scoring.document_frequency(corpus_before), path, buckets=4)
+    incremental.update_document_frequency(spark, path, old, new)
     got = {r["term"]: r["df"] for r in incremental.read_terms(spark, path).collect()}
     want = {r["term"]: r["df"] for r in scoring.document_frequency(corpus_after).collect()}
     assert got == want
 
 
-def test_versioned_table_stays_readable_during_updates(spark):
-    from pyspark.sql import functions as F
-
-    from wordloom.sources import versioned
-
-    schema = "term string, df bigint, bucket int"
-    root = fresh_path(spark, "test-versioned")
-    rows = spark.createDataFrame([("a", 1, 0), ("b", 2, 1), ("c", 3, 1)], schema)
-    versioned.create(spark, root, rows)
-    reader = versioned.read(spark, root, schema)
-    before = sorted(tuple(r) for r in reader.collect())
-    update = spark.createDataFrame([("b", 5, 1)], schema)
-    assert versioned.replace_buckets(spark, root, update, [1]) == 2
-    assert sorted(tuple(r) for r in reader.collect()) == before
-    now = sorted(tuple(r) for r in versioned.read(spark, root, schema).collect())
-    assert now == [("a", 1, 0), ("b", 5, 1)]
-    versioned.replace_buckets(spark, root, update.where(F.lit(False)), [0, 1])
-    assert versioned.read(spark, root, schema).count() == 0
-    assert sorted(tuple(r) for r in versioned.read(spark, root, schema, version=1).collect()) == before
-
-
-def test_an_update_that_stopped_before_it_was_published(spark, scratch):
-    """Its files stay unseen, and the next update goes through."""
-    root, schema = f"{scratch}/versions", "term string, df long, bucket int"
-    rows = lambda *r: spark.createDataFrame(r, schema)
-    versioned.create(spark, root, rows(("a", 1, 0), ("b", 2, 1)))
-    rows(("lost", 1, 0)).write.partitionBy("bucket").parquet(f"{root}/data/v=2")
-    versioned.replace_buckets(spark, root, rows(("c", 3, 0)), [0])
-    assert sorted(map(tuple, versioned.read(spark, root, schema).collect())) == [("b", 2, 1), ("c", 3, 0)]
-    assert [*map(tuple, versioned.read_buckets(spark, root, [1], schema).collect())] == [("b", 2, 1)]
+ROW = "term string, n long"
+
+
+def _rows(table, **which):
+    return sorted(map(tuple, table.read(**which).collect()))
+
+
+def test_table_stays_readable_during_updates(spark):
+    table = KeyedTable(spark, fresh_path(spark, "test-versioned"), ["term"])
+    assert not table.exists() and table.version() == 0 and table.retired() == []
+    table.create(spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], ROW), buckets=1)
+    reader = table.read()
+    table.upsert(spark.createDataFrame([("b", 5), (None, 7)], ROW))
+    assert sorted(map(tuple, reader.collect())) == [("a", 1), ("b", 2), ("c", 3)]
+    assert {r.term: r.n for r in table.read().collect()} == {"a": 1, "b": 5, "c": 3, None: 7}
+    table.merge(table.read(), lambda current, _: current.limit(0))
+    assert _rows(table) == [] and table.version() == 3
+    assert _rows(table, version=1) == [("a", 1), ("b", 2), ("c", 3)]
+    assert len(table.retired()) == 1  # the only bucket of version 1
+
+
+def test_an_update_that_stopped_before_it_was_published(spark, monkeypatch):
+    """Its files stay unseen, and the same update goes through afterwards."""
+    table = KeyedTable(spark, fresh_path(spark, "test-stopped"), ["term"])
+    table.create(spark.createDataFrame([("a", 1), ("b", 2)], ROW), buckets=1)
+
+    def stopped(*args):
+        raise RuntimeError("stopped")
+
+    update = spark.createDataFrame([("b", 3)], ROW)
+    with monkeypatch.context() as patched:
+        patched.setattr(KeyedTable, "_publish", stopped)
+        with pytest.raises(RuntimeError):
+            table.upsert(update)
+    assert _rows(table) == [("a", 1), ("b", 2)]
+    table.upsert(update)
+    assert _rows(table) == [("a", 1), ("b", 3)]
+
+
+def test_buckets_follow_the_number_of_rows(spark):
+    table = KeyedTable(spark, fresh_path(spark, "test-growth"), ["term"], rows_per_bucket=10)
+    numbered = lambda n: spark.range(n).selectExpr("concat('t', id) term", "id n")
+    table.create(numbered(20), buckets=2)
+    table.upsert(numbered(60))
+    assert table._version()[0].buckets == 2
+    table.upsert(numbered(300))
+    assert table._version()[0].buckets == 30
+    assert _rows(table) == sorted((f"t{i}", i) for i in range(300))
+
+
+def test_refreshed_index_equals_a_new_one(spark):
+    """Lists that stay exact and lists that must be taken from the corpus again."""
+    rng = random.Random(5)
+    schema = "doc_id long, body string"
+    body = lambda: " ".join(rng.choices("abcdefgh", k=rng.randint(1, 9)))
+    before = {i: body() for i in range(40)}
+    after = {i: b for i, b in before.items() if i % 10} | {3: body(), 17: "z z", 50: body()}
+    differs = [i for i in before.keys() | after.keys() if before.get(i) != after.get(i)]
+    docs = lambda rows, ids: spark.createDataFrame([(i, rows[i]) for i in ids if i in rows], schema)
+    path = fresh_path(spark, "test-index")
+    incremental.write_terms(scoring.top_documents_per_term(scoring.term_frequency(docs(before, before)), 3), path)
+    incremental.refresh_index(spark, path, docs(after, after), docs(before, differs), docs(after, differs), 3)
+    want = scoring.top_documents_per_term(scoring.term_frequency(docs(after, after)), 3)
+    assert sorted(map(tuple, incremental.read_terms(spark, path).collect())) == sorted(map(tuple, want.collect()))

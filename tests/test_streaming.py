@@ -9,12 +9,15 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from wordloom.operators import counts, document_store, scoring
 from wordloom.plans import streams
 from wordloom.session import fresh_path
-from wordloom.sources import bucketed
 from wordloom.streaming import jobs as stream_jobs
+from wordloom.streaming import totals
+from wordloom.streaming.totals import StreamTotals
 
 LINE_SCHEMA = "path string, line_no long, line string"
 
@@ -41,7 +44,7 @@ def test_word_count_survives_restarts(spark, scratch):
         _drop_file(spark, src, f"batch-{i}", rows, LINE_SCHEMA)
         _run(stream_jobs.start_word_count(spark, os.path.join(src, "*"), schema, table, ckpt, max_files_per_trigger=1))
     _run(stream_jobs.start_word_count(spark, os.path.join(src, "*"), schema, table, ckpt))
-    got = {r["word"]: r["n"] for r in bucketed.read_table(spark, table, "word").collect()}
+    got = {r["word"]: r["n"] for r in stream_jobs.word_totals(spark, table).read().collect()}
     every = spark.createDataFrame([r for b in batches for r in b if "_side" not in r[0]], LINE_SCHEMA)
     want = {r["word"]: r["n"] for r in counts.word_count(every).collect()}
     assert got == want
@@ -56,7 +59,7 @@ def test_document_frequency_stream_equals_batch(spark, scratch):
     table, ckpt = fresh_path(spark, "t-df"), fresh_path(spark, "t-df-ckpt")
     schema = spark.createDataFrame([], schema_text).schema
     _run(stream_jobs.start_document_frequency(spark, os.path.join(src, "*"), schema, table, ckpt, max_files_per_trigger=1))
-    got = {r["term"]: r["df"] for r in bucketed.read_table(spark, table, "term").collect()}
+    got = {r["term"]: r["df"] for r in stream_jobs.term_totals(spark, table).read().collect()}
     want = {r["term"]: r["df"] for r in scoring.document_frequency(spark.createDataFrame(rows, schema_text)).collect()}
     assert got == want
 
@@ -146,3 +149,42 @@ def test_empty_tables_give_no_counts(spark, tiny_root, scratch):
         pq.write_table(empty, os.path.join(scratch, f"{name}.parquet"))
     assert streams.streaming_word_count(spark, scratch).collect() == []
     assert streams.streaming_document_frequency(spark, scratch).collect() == []
+
+
+def test_a_stop_at_any_point_of_a_batch_loses_nothing(spark, scratch, monkeypatch):
+    """The batch is replayed, and counted once whether it was published or not."""
+    schema_text = "doc_id long, body string"
+    schema = spark.createDataFrame([], schema_text).schema
+    src, table, ckpt = os.path.join(scratch, "docs"), fresh_path(spark, "t-stop"), fresh_path(spark, "t-stop-ckpt")
+    start = lambda: stream_jobs.start_document_frequency(spark, os.path.join(src, "*"), schema, table, ckpt)
+    read = lambda: {r.term: r.df for r in stream_jobs.term_totals(spark, table).read().collect()}
+    _drop_file(spark, src, "a", [(1, "a b")], schema_text)
+    _run(start())
+    _drop_file(spark, src, "b", [(2, "b c")], schema_text)
+    publish = StreamTotals._publish
+
+    def stopped_before(*args):
+        raise RuntimeError("stopped")
+
+    def stopped_after(*args):
+        publish(*args)
+        raise RuntimeError("stopped")
+
+    for stop, seen in ((stopped_before, {"a": 1, "b": 1}), (stopped_after, {"a": 1, "b": 2, "c": 1})):
+        monkeypatch.setattr(StreamTotals, "_publish", stop)
+        with pytest.raises(StreamingQueryException):
+            start().awaitTermination()
+        assert read() == seen
+    monkeypatch.setattr(StreamTotals, "_publish", publish)
+    _run(start())
+    assert read() == {"a": 1, "b": 2, "c": 1}
+
+
+def test_parts_of_many_batches_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(totals, "MERGED_PARTS", 2)
+    table = StreamTotals(spark, fresh_path(spark, "t-parts"), "word string, n long", "n")
+    assert table.read().collect() == []
+    for batch in (0, 1, 2, 3, 1, 3, 4):
+        table.add(batch, spark.createDataFrame([("x", 1), (f"w{batch}", 2)], "word string, n long"))
+    assert {r.word: r.n for r in table.read().collect()} == {"x": 5} | {f"w{b}": 2 for b in range(5)}
+    assert [(p.first, p.last) for p in table._parts()] == [(0, 3), (4, 4)]
