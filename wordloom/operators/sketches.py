@@ -19,7 +19,9 @@ from wordloom.operators.tokens import explode_values
 
 DEFAULT_RSD = 0.01
 DEFAULT_TOP_WORDS = 100
-TOP_K_ITEMS_TRACKED = 1_000_000
+# Words are dealt by hash to so many sketches, each of which tracks so many words.
+TOP_K_SKETCHES = 64
+TOP_K_ITEMS_TRACKED = 1 << 14
 CMS_DEPTH = 5
 CMS_WIDTH = 1 << 20
 QUANTILE_ACCURACY = 10_000
@@ -36,13 +38,16 @@ def top_words(lines: DataFrame, k: int = DEFAULT_TOP_WORDS, line_col: str = "lin
               items_tracked: int = TOP_K_ITEMS_TRACKED) -> DataFrame:
     """``word, n_est`` for the ``k`` words with the largest estimated counts.
 
-    Each task keeps a fixed-size frequent-items sketch; sketches are merged,
-    never the words themselves.
+    Each word belongs to one of a fixed number of frequent-items sketches. Only
+    the partial sketches of one such part are merged in a task, and each part
+    hands on its ``k`` best words.
     """
     words = explode_values(lines, line_tokens(line_col), "word")
-    top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(items_tracked)})").alias("top"))
+    part = F.pmod(F.xxhash64("word"), F.lit(TOP_K_SKETCHES))
+    top = words.groupBy(part.alias("part")).agg(F.expr(f"approx_top_k(word, {int(k)}, {int(items_tracked)})").alias("top"))
     items = explode_values(top, F.col("top"), "it")
-    return items.select(F.col("it.item").alias("word"), F.col("it.count").cast("long").alias("n_est"))
+    found = items.select(F.col("it.item").alias("word"), F.col("it.count").cast("long").alias("n_est"))
+    return found.orderBy(F.desc("n_est"), "word").limit(k)
 
 
 def document_frequency_estimates(docs: DataFrame, text_col: str = "body", depth: int = CMS_DEPTH,
