@@ -126,9 +126,11 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sentencepiece_encoding(spark: SparkSession, root: str) -> DataFrame:
-    """The number and the ids of the pieces of every document."""
-    encoded = pieces.encode_texts(_texts(spark, root))
-    return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces")
+    """The number and the ids of the pieces of every document, and whether they
+    decode to its text unchanged (a null text has null pieces)."""
+    decoded = pieces.decode_texts(pieces.encode_texts(_texts(spark, root)), output="decoded")
+    return decoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
+                          F.col("decoded").eqNullSafe(F.col("text")).alias("unchanged"))
 
 
 def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ import re
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,12 @@ class PieceTable:
 
     def __init__(self, order: dict[str, float], ids: dict[str, int], first_byte: int):
         self.order, self.ids, self.first_byte = order, ids, first_byte
-        self.texts = {i: p.replace(SPACE, " ") for p, i in ids.items()}
+        # What each id stands for; the last entry, nothing, serves all unknown ids.
+        contents = [b""] * (max([first_byte + 255, *ids.values()]) + 2)
+        for piece, i in ids.items():
+            contents[i] = piece.replace(SPACE, " ").encode()
+        contents[first_byte:first_byte + 256] = [bytes([b]) for b in range(256)]
+        self.contents = pa.array(contents, pa.binary())
         self.segments = re.compile(SEGMENT if any(map(BEYOND_WORD.search, ids)) else WORD_SEGMENT)
         # Segments met lately; the older ones make way when the newer are full.
         self.known: dict[str, list[int]] = {}
@@ -122,11 +128,18 @@ class PieceTable:
         first, *rest = [self.merged(p.replace(" ", SPACE)) for p in segment.split(SPACE)]
         return first + [i for ids in rest for i in sign + ids]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a list of ids."""
-        low = self.first_byte
-        parts = (bytes([i - low]) if low <= i < low + 256 else self.texts.get(i, "").encode() for i in ids)
-        return b"".join(parts).decode("utf-8", "replace")[1:]
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The texts of lists of ids, all joined at once, without the space that encoding puts first."""
+        ids, nothing = lists.values.fill_null(-1), len(self.contents) - 1
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, nothing))
+        parts = pa.ListArray.from_arrays(lists.offsets, self.contents.take(pc.if_else(known, ids, nothing)))
+        texts = pc.binary_join(parts, b"")
+        texts = pc.if_else(pc.starts_with(texts, b" "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
+        texts = pc.if_else(lists.is_valid(), texts, None)
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:  # ids that break off within a character
+            return pa.array([decoded(t) if t is not None else None for t in texts.to_pylist()], pa.string())
 
 
 def _table(model_path: str | None) -> PieceTable:
@@ -150,11 +163,15 @@ def encode_texts(docs: DataFrame, text: str = "text", output: str = "pieces", mo
 
 
 def decode_texts(docs: DataFrame, ids: str = "pieces", output: str = "text", model_path: str | None = None) -> DataFrame:
-    """``docs`` with the column ``output``: the text of each list of piece ids; null for null."""
+    """``docs`` with the column ``output``: the text of each list of piece ids.
+
+    Null for a null list. Null ids and ids that the model lacks stand for nothing,
+    and bytes that form no character for U+FFFD.
+    """
     table = docs.sparkSession.sparkContext.broadcast(_table(model_path))
 
     @F.arrow_udf(StringType())
     def texts(lists: pa.Array) -> pa.Array:
-        return pa.array([table.value.decode(x.as_py()) if x.is_valid else None for x in lists], pa.string())
+        return table.value.decode(lists)
 
     return docs.withColumn(output, texts(F.col(ids)))
