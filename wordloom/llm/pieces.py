@@ -159,7 +159,8 @@ def encode_texts(docs: DataFrame, text: str = "text", output: str = "pieces", mo
     def encoded(texts: pa.Array) -> pa.Array:
         return pa.array([table.value.encode(decoded(t.as_py())) if t.is_valid else None for t in texts], pa.list_(pa.int32()))
 
-    return docs.withColumn(output, encoded(F.col(text).cast("binary")))
+    # Called non-deterministic, the function isn't run again for each use of its result.
+    return docs.withColumn(output, encoded.asNondeterministic()(F.col(text).cast("binary")))
 
 
 def decode_texts(docs: DataFrame, ids: str = "pieces", output: str = "text", model_path: str | None = None) -> DataFrame:
