@@ -68,6 +68,14 @@ def test_closest_documents(spark, tiny_root, texts, asked, scratch):
         assert {tuple(r) for r in search.proximity_search(spark, tiny_root, path).collect()} == want and want
 
 
+def test_common_words_make_no_rows(spark):
+    # Made-up reviews that all hold both words; only the closest leave their task.
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat('a ', repeat('x ', cast(id % 7 AS int)), 'b a') AS body")
+    lookups = spark.createDataFrame([(1, "a b"), (2, "b  a a"), (3, "a"), (4, "a none"), (5, None)], "lookup_id long, query_text string")
+    found = proximity.closest_documents(lookups, proximity.term_positions(docs), 3)
+    assert {tuple(r) for r in found.collect()} == {(i, k + 1, k, 2) for i in (1, 2) for k in range(3)}
+
+
 def test_release_report(spark, tiny_root, scratch):
     got = {r.table_name: tuple(r)[1:] for r in search.search_index_release(spark, tiny_root, scratch).collect()}
     old = reviews.current_reviews(spark, tiny_root).collect()
