@@ -4,27 +4,28 @@ compare it with."""
 
 from __future__ import annotations
 
-import zlib
+import math
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.byte_model import byte_model, gram_counts
-from wordloom.session import checkpointed
+from wordloom.llm.byte_model import CHUNK_BYTES, chunk_grams, gram_logs, lists, text_scores
+from wordloom.session import checkpointed, stored
 
-# Words used for more than one in so many tokens are looked up in each task:
-# there are fewer than this many of them, whatever the corpus. All others are
-# joined, and none of those is frequent enough to burden one task.
+# Words used for more than one in so many tokens are sent to all tasks: there are
+# fewer than this many of them, whatever the corpus. The others are sent to the
+# chunks that use them.
 FREQUENT_SHARE = 200_000
-# Distinct words that a task counts before it passes them on.
-HELD_WORDS = 300_000
 # Stands for the end of a text among its words, which are never empty.
 END_WORD = b""
 SMOOTHING = 0.1
+# Rows that a task holds at once.
+TEXTS_AT_ONCE, HELD_WORDS = 2_000, 500_000
 
 
 def held_out(doc_id: str = "doc_id", folds: int = 10) -> Column:
@@ -37,41 +38,20 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END_WORD]
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and of byte contexts, as they gather in a task."""
-    def rows(words, codes, counts):
-        n = len(counts)
-        return pa.RecordBatch.from_arrays([
-            pa.array(words if words is not None else [None] * n, pa.binary()),
-            pa.array(codes if codes is not None else [None] * n, pa.int64()), pa.array(counts, pa.int64())],
-            names=["word", "code", "n"])
+def _by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``chunk, word, seen`` rows with the words of a chunk in lists, since single rows are slow to pass on."""
+    def together() -> list[pa.RecordBatch]:
+        lists_of = pa.Table.from_batches(held).group_by("chunk").aggregate([("word", "list"), ("seen", "list")])
+        return lists_of.select(["chunk", "word_list", "seen_list"]).rename_columns(["chunk", "word", "seen"]).to_batches()
 
-    held: Counter[bytes] = Counter()
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        texts = []
-        for t in batch.column(0):
-            texts.append((t.as_py() or b"").lower())
-            held.update(texts[-1].split())
-            if len(held) > HELD_WORDS:
-                yield rows(list(held), None, list(held.values()))
-                held.clear()
-        held[END_WORD] += len(texts)
-        for codes, counts in gram_counts(texts):
-            yield rows(None, codes, counts)
+        held.append(batch)
+        if sum(map(len, held)) > HELD_WORDS:
+            yield from together()
+            held.clear()
     if held:
-        yield rows(list(held), None, list(held.values()))
-
-
-def corpus_counts(texts: DataFrame) -> DataFrame:
-    """``word, code, n`` over all rows of a one-column table of texts: how often
-    each word (``code`` null) and each byte with the five before it (``word``
-    null) occurs."""
-    counted = texts.mapInArrow(_counted, "word binary, code long, n long")
-    return counted.groupBy("word", "code").agg(F.sum("n").alias("n"))
-
-
-SCORED = {"doc_id": pa.int64(), "text_crc": pa.int64(), "word": pa.binary(), "n": pa.int32(), "n_tokens": pa.int64(),
-          "n_known": pa.int64(), "frequent_score": pa.float64(), "score": pa.float64()}
+        yield from together()
 
 
 def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", folds: int = 10) -> DataFrame:
@@ -88,59 +68,58 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fol
     their result; other columns of ``docs`` are left out.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    counts = checkpointed(corpus_counts(docs.where(~held_out("doc_id", folds)).select("text")))
-    words = counts.where("code IS NULL").select("word", F.col("n").alias("seen"))
+    docs = docs.withColumn("held_out", held_out("doc_id", folds))
+    context = docs.sparkSession.sparkContext
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    chunks = max(math.ceil(size / CHUNK_BYTES), context.defaultParallelism)
+    docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int"))
+
+    def counted(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        """A chunk's grams and, in the last row, its words, with their counts in
+        the texts to learn from."""
+        texts: tuple[list[bytes], list[bytes]] = [], []
+        for t, held in zip(rows["text"], rows["held_out"].to_pylist()):
+            texts[held].append((t.as_py() or b"").lower())
+        words = Counter(w for t in texts[0] for w in tokens(t))
+        for t in texts[1]:
+            words.update(dict.fromkeys(tokens(t), 0))
+        made = chunk_grams(*texts, chunks)
+        sizes = [0] * (len(made) - 1) + [len(words)]
+        return made.append_column("words", lists([*words], sizes)).append_column("uses", lists([*words.values()], sizes)).append_column(
+            "chunk", pa.array([key[0].as_py()] * len(made), pa.int32()))
+
+    found = stored(docs.select("chunk", "text", "held_out").groupBy("chunk").applyInArrow(
+        counted, "part int, codes array<long>, counts array<long>, words array<binary>, uses array<long>, chunk int"), "counts")
+    used = found.where("part IS NULL").select("chunk", F.explode(F.arrays_zip("words", "uses")).alias("w")).select(
+        "chunk", F.col("w.words").alias("word"), F.col("w.uses").alias("n"))
+    words = checkpointed(used.groupBy("word").agg(F.sum("n").alias("seen")).where("seen > 0"))
     trained, distinct = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
-    frequent = words.where(F.col("seen") * FREQUENT_SHARE > trained)
     below = trained + SMOOTHING * (distinct + 1)
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast(({bytes(w): n for w, n in frequent.collect()}, byte_model(counts.where("code IS NOT NULL"))))
+    frequent = words.where(F.col("seen") * FREQUENT_SHARE > trained)
+    shared = context.broadcast({bytes(w): n for w, n in frequent.collect()})
+    rare = used.join(words.where(F.col("seen") * FREQUENT_SHARE <= trained), "word")
+    rare = rare.select("chunk", "word", "seen").mapInArrow(_by_chunk, "chunk int, word array<binary>, seen array<long>")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with what the task knows of each document, and one for each of
-        its words that must be looked up elsewhere."""
-        known, model = shared.value
-        for batch in batches:
-            texts = [(t.as_py() or b"").lower() for t in batch.column(1)]
-            out: list[list] = [[] for _ in SCORED]
-
-            def flush() -> pa.RecordBatch:
-                made = pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, SCORED.values())], names=[*SCORED])
-                for c in out:
-                    c.clear()
-                return made
-
-            for one, content, score in zip(batch.column(0).to_pylist(), texts, model.scores(texts)):
-                crc, all_words = zlib.crc32(content), tokens(content)
-                found = [known.get(w, 0) for w in all_words]
-                rare = Counter(w for w, n in zip(all_words, found) if not n)
-                seen = np.array([n for n in found if n], dtype=np.float64)
-                base = float(np.log10((seen + SMOOTHING) / below).sum())
-                # The document's own row meets no word in the join: words hold no space.
-                for column, x in zip(out, (one, crc, b" %d" % crc, 0, len(all_words), len(seen), base, score)):
-                    column.append(x)
-                n = len(rare)
-                for column, x in zip(out, ([one] * n, [crc] * n, rare.keys(), rare.values(), *[[None] * n] * 4)):
-                    column.extend(x)
-                if len(out[0]) > 50_000:
-                    yield flush()
-            yield flush()
-
-    parts = docs.mapInArrow(scored, "doc_id long, text_crc long, word binary, n int, n_tokens long, n_known long, "
-                                    "frequent_score double, score double")
-    rare_words = words.where(F.col("seen") * FREQUENT_SHARE <= trained)
-    n, seen = F.col("n"), F.coalesce("seen", F.lit(0))
-    joined = parts.join(rare_words, "word", "left").select(
-        "doc_id", "text_crc", "n_tokens", "n_known", "frequent_score", "score",
-        (n * F.log10((seen + SMOOTHING) / F.lit(below))).alias("rare_score"),
-        F.when(seen > 0, n).otherwise(0).alias("rare_known"))
-    # Repeated rows come together here: their words count once for each copy.
-    copies = F.count("n_tokens")
-    together = joined.groupBy("doc_id", "text_crc").agg(
-        copies.alias("copies"), F.max("n_tokens").alias("n_tokens"),
-        (F.max("n_known") + F.sum("rare_known") / copies).cast("long").alias("n_known"),
-        (F.max("frequent_score") + F.sum("rare_score") / copies).alias("base_score"),
-        F.max("score").alias("score"))
-    return together.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
-        "doc_id", held_out("doc_id", folds).alias("held_out"), "n_tokens", "n_known",
-        F.lit(trained).cast("long").alias("train_tokens"), "base_score", "score")
+        """The scores of a chunk's texts, which come with its grams and rare words."""
+        rows = pa.Table.from_batches(batches)
+        given = rows.filter(pc.is_valid(rows["codes"]))
+        codes, logs = (given[c].combine_chunks().flatten().to_numpy() for c in ("codes", "logs"))
+        order = np.argsort(codes)
+        codes, logs = codes[order], logs[order]
+        given = rows.filter(pc.is_valid(rows["word"]))
+        known = shared.value | dict(zip(*(given[c].combine_chunks().flatten().to_pylist() for c in ("word", "seen"))))
+        rows = rows.filter(pc.is_valid(rows["held_out"])).select(["doc_id", "held_out", "text"]).combine_chunks()
+        for batch in rows.to_batches(TEXTS_AT_ONCE):
+            texts = [(t.as_py() or b"").lower() for t in batch.column(2)]
+            seen = [np.array([known.get(w, 0) for w in tokens(t)], np.float64) for t in texts]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), batch.column(1), pa.array([len(n) for n in seen], pa.int64()),
+                pa.array([int((n > 0).sum()) for n in seen], pa.int64()), pa.array([trained] * len(seen), pa.int64()),
+                pa.array([float(np.log10((n + SMOOTHING) / below).sum()) for n in seen], pa.float64()),
+                pa.array(text_scores(texts, lambda found: logs[np.searchsorted(codes, found)]), pa.float64())],
+                names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    together = docs.unionByName(gram_logs(found), allowMissingColumns=True).unionByName(rare, allowMissingColumns=True)
+    return together.groupBy("chunk").applyInArrow(scored, "doc_id long, held_out boolean, n_tokens long, n_known long, "
+                                                          "train_tokens long, base_score double, score double")
