@@ -166,6 +166,27 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.toxicity for r in toxicity.score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def test_every_label_is_learned_from(spark, monkeypatch):
+    # Made up for the test: only the last hundred of 24,000 short texts hold the insult.
+    texts = [f"{WORDS[k % 300]} {WORDS[k // 300]}{' idiot' * (k >= 23_900)}" for k in range(24_000)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    seen = []
+    fit = toxicity.fitted_by_spark
+    monkeypatch.setattr(toxicity, "fitted_by_spark", lambda rows, n: seen.append(rows.count()) or fit(rows, n))
+    scored = toxicity.score_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id >= 23900) AS toxic"))
+    assert scored.where("(toxicity >= 0.5) = (doc_id >= 23900)").count() == 24_000
+    assert seen == [len({*texts})]  # copies count once
+
+
+def test_spark_fits_the_same_weights(spark):
+    texts = [[k % 4, 4 + k % 7] if k % 10 == 0 else [4 + k % 7, 11 + k % 5] for k in range(2000)]
+    labels = [int(k % 10 == 0 and k % 100 != 0) for k in range(2000)]
+    weights, constant = toxicity.fitted(texts, labels, 16)
+    found, start = toxicity.fitted_by_spark(spark.createDataFrame([*zip(labels, texts)], "toxic int, numbers array<int>"), 16)
+    chance = lambda w, c: [1 / (1 + math.exp(-c - w[t].sum())) for t in texts]
+    assert chance(found, start) == pytest.approx(chance(weights, constant), abs=0.01)
+
+
 def test_wrong_labels_cost_the_classifier_little():
     texts = [[k % 4, 4 + k % 7] if k % 10 == 0 else [4 + k % 7, 11 + k % 5] for k in range(2000)]
     labels = [int(k % 10 == 0 and k % 100 != 0) for k in range(2000)]  # a tenth of the toxic texts passes for clean

@@ -13,12 +13,14 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from wordloom.llm.spelling_model import SpellingModel, byte_trigrams, spelling_model
-from wordloom.session import checkpointed
+from wordloom.session import checkpointed, stored
 
 # What a character may stand for in place of a letter.
 LEET = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -46,9 +48,9 @@ LONG_RUN = re.compile(r"(.)\1{3,}", re.S)
 # texts. Any other word costs as much as a rare one, and more with each letter.
 LEXICON_WORDS, LONGEST_WORD, OTHER_LETTER = 100_000, 30, -1.0
 
-# Labelled rows that the classifier may learn from, and how words are cut to
-# catch the other forms of a stem.
-TRAINING_ROWS = 20_000
+# Up to so many texts, one process fits the weights faster than Spark does.
+FITTED_AT_ONCE = 20_000
+# How words are cut to catch the other forms of a stem.
 PREFIX_BYTES = (4, 5, 6)
 # How strongly weights are drawn to zero, and how often they are improved.
 SHRINKAGE, STEPS = 0.05, 600
@@ -181,6 +183,18 @@ def fitted(held: list[list[int]], toxic: list[int], n_features: int) -> tuple[np
     return w[:-1], float(w[-1])
 
 
+def fitted_by_spark(rows: DataFrame, n_features: int) -> tuple[np.ndarray, float]:
+    """The same regression as ``fitted`` on ``toxic, numbers`` rows, however many there are."""
+    vector = F.udf(lambda numbers: Vectors.sparse(n_features, sorted(numbers), [1.0] * len(numbers)), VectorUDT())
+    n, toxic = rows.agg(F.count("toxic"), F.sum("toxic")).first()
+    weighed = rows.select(F.col("toxic").cast("double").alias("label"), vector("numbers").alias("features"),
+                          F.when(F.col("toxic") == 1, n / toxic - 1).otherwise(1.0).alias("share"))
+    # Spark divides the loss by the sum of all shares, so the shrinkage is divided too.
+    model = LogisticRegression(weightCol="share", regParam=SHRINKAGE / (2 * (n - toxic)), standardization=False,
+                               maxIter=STEPS).fit(weighed)
+    return model.coefficients.toArray(), model.intercept
+
+
 def _distinct_texts(labelled: DataFrame) -> DataFrame:
     """One row of each group of near copies, so that no copied text counts twice."""
     for near in ("shape_1", "shape_2"):
@@ -198,19 +212,19 @@ def common_words(texts: DataFrame) -> dict[str, float]:
     return {w: math.log10(n / total) for w, n in rows}
 
 
-def learned_features(docs: DataFrame, labels: DataFrame, model: Broadcast) -> tuple[dict[bytes, float], float]:
+def learned_features(labelled: DataFrame, model: Broadcast) -> tuple[dict[bytes, float], float]:
     """What tells toxic texts from clean ones, with its weights, and the
-    constant of the regression: learned from ``labels`` (``doc_id, toxic``; a bounded
-    table) and their texts."""
+    constant of the regression: learned from all rows of ``labelled``
+    (``row, doc_id, toxic, text``; ``row`` numbers them)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo: dict[str, str] = {}
         for batch in batches:
-            words = [plain_text(t.as_py() or b"", model.value[0], memo, model.value[1]).split() for t in batch.column(2)]
+            words = [plain_text(t.as_py() or b"", model.value[0], memo, model.value[1]).split() for t in batch.column(3)]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(1), *[pa.array([shape(w, seed) for w in words], pa.int64()) for seed in (1, 2)],
+                *batch.columns[:3], *[pa.array([shape(w, seed) for w in words], pa.int64()) for seed in (1, 2)],
                 pa.array([sorted(set(w)) for w in words], pa.list_(pa.binary()))],
-                names=["doc_id", "toxic", "shape_1", "shape_2", "words"])
+                names=["row", "doc_id", "toxic", "shape_1", "shape_2", "words"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = Counter(), Counter()
@@ -223,9 +237,11 @@ def learned_features(docs: DataFrame, labels: DataFrame, model: Broadcast) -> tu
             pa.array(names, pa.binary()), *[pa.array([held[k][f] for f in names], pa.int64()) for k in (1, 0)]],
             names=["feature", "toxic", "clean"])
 
-    texts = docs.join(F.broadcast(labels), "doc_id").select("doc_id", "toxic", "text")
-    texts = texts.mapInArrow(read, "doc_id long, toxic int, shape_1 long, shape_2 long, words array<binary>")
-    distinct = checkpointed(_distinct_texts(texts).select("toxic", "words"))
+    texts = labelled.select("row", "doc_id", "toxic", "text").mapInArrow(
+        read, "row long, doc_id long, toxic int, shape_1 long, shape_2 long, words array<binary>")
+    texts = stored(texts, "labelled-words")
+    chosen = stored(_distinct_texts(texts.drop("words")).select("row"), "distinct-rows")
+    distinct = texts.join(chosen, "row", "left_semi").select("toxic", "words")
     counts = distinct.mapInArrow(counted, "feature binary, toxic long, clean long")
     counts = checkpointed(counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     totals = counts.where(F.length("feature") == 0).select("toxic", "clean").first() or (0, 0)
@@ -238,8 +254,12 @@ def learned_features(docs: DataFrame, labels: DataFrame, model: Broadcast) -> tu
     def numbered(words: pa.Array) -> pa.Array:
         return pa.array([[number[f] for f in features(w.as_py()) if f in number] for w in words], pa.list_(pa.int32()))
 
-    rows = distinct.select("toxic", numbered("words")).collect()
-    found, constant = fitted([r[1] for r in rows], [r[0] for r in rows], len(names))
+    rows = checkpointed(distinct.select("toxic", numbered("words").alias("numbers")))
+    if sum(totals) > FITTED_AT_ONCE and names:
+        found, constant = fitted_by_spark(rows, len(names))
+    else:
+        few = rows.collect()
+        found, constant = fitted([r.numbers for r in few], [r.toxic for r in few], len(names))
     return dict(zip(names, found.tolist())), constant
 
 
@@ -261,22 +281,24 @@ def score(text: bytes, automaton: ahocorasick.Automaton, constant: float) -> flo
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                   toxic: str = "toxic", output: str = "toxicity", training_rows: int = TRAINING_ROWS) -> DataFrame:
+                   toxic: str = "toxic", output: str = "toxicity") -> DataFrame:
     """``docs`` with the column ``output``: how likely each whole text is toxic, 0 to 1.
 
-    The classifier learns from ``training_rows`` rows of ``labels`` at most (a
-    fixed pseudo-random choice where there are more); the spelling model that
+    The classifier learns from all rows of ``labels``; the spelling model that
     restores disguised words from all texts. A null or empty text scores 0, as
     do all texts where no label teaches anything; labels without id or value
     are ignored; an existing column ``output`` is replaced.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     known = labels.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(toxic).cast("int").alias("toxic"))
-    chosen = known.where("doc_id IS NOT NULL AND toxic IN (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
+    # Stored, so that their size is known before the join: the texts stay in place unless the labels are many.
+    known = stored(known.where("doc_id IS NOT NULL AND toxic IN (0, 1)"), "labels")
+    labelled = texts.join(known, "doc_id")
+    labelled = stored(labelled.withColumn("row", F.monotonically_increasing_id()), "labelled-texts")
     context = docs.sparkSession.sparkContext
-    lexicon = common_words(texts.join(F.broadcast(chosen), "doc_id"))
+    lexicon = common_words(labelled)
     model = context.broadcast((spelling_model(byte_trigrams(texts.select("text"))), lexicon))
-    marks, constant = learned_features(texts, chosen, model)
+    marks, constant = learned_features(labelled, model)
     automaton = context.broadcast(marks_automaton(marks))
 
     @F.arrow_udf(DoubleType())
