@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections.abc import Callable
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -31,6 +32,8 @@ WORD_SEGMENT = r"\x20*\w+(?<![\W_²])(?=[.,:;!?)|])|" + SEGMENT
 BEYOND_WORD = re.compile(r"[^\W_²][.,:;!?)|]")
 # Encoded segments that a process remembers, twice over.
 REMEMBERED = 80_000
+# Texts of a batch that are encoded or decoded at once, to hold little memory.
+TEXTS_AT_ONCE = 250
 # From so many characters on, neighbours wait in a queue instead of a list.
 LONG_SEGMENT = 300
 
@@ -120,6 +123,11 @@ class PieceTable:
             ids += found
         return ids
 
+    def encode_batch(self, texts: pa.Array) -> pa.Array:
+        """The ids of each stored text of a batch; a null text has null ids."""
+        encode = lambda part: pa.array([self.encode(decoded(t.as_py())) if t.is_valid else None for t in part], pa.list_(pa.int32()))
+        return in_parts(encode, texts)
+
     def _ids(self, segment: str) -> list[int]:
         if SPACE not in segment:
             return self.merged(segment.replace(" ", SPACE))
@@ -130,9 +138,10 @@ class PieceTable:
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The texts of lists of ids, all joined at once, without the space that encoding puts first."""
-        ids, nothing = lists.values.fill_null(-1), len(self.contents) - 1
+        start, end = lists.offsets[0].as_py(), lists.offsets[-1].as_py()
+        ids, nothing = lists.values.slice(start, end - start).fill_null(-1), len(self.contents) - 1
         known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, nothing))
-        parts = pa.ListArray.from_arrays(lists.offsets, self.contents.take(pc.if_else(known, ids, nothing)))
+        parts = pa.ListArray.from_arrays(pc.subtract(lists.offsets, pa.scalar(start, pa.int32())), self.contents.take(pc.if_else(known, ids, nothing)))
         texts = pc.binary_join(parts, b"")
         texts = pc.if_else(pc.starts_with(texts, b" "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
         texts = pc.if_else(lists.is_valid(), texts, None)
@@ -142,6 +151,11 @@ class PieceTable:
             return pa.array([decoded(t) if t is not None else None for t in texts.to_pylist()], pa.string())
 
 
+def in_parts(function: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+    """``function`` of a whole batch, worked out for a few of its values at a time."""
+    return pa.concat_arrays([function(values.slice(k, TEXTS_AT_ONCE)) for k in range(0, max(len(values), 1), TEXTS_AT_ONCE)])
+
+
 def _table(model_path: str | None) -> PieceTable:
     return PieceTable.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
@@ -157,7 +171,7 @@ def encode_texts(docs: DataFrame, text: str = "text", output: str = "pieces", mo
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array([table.value.encode(decoded(t.as_py())) if t.is_valid else None for t in texts], pa.list_(pa.int32()))
+        return table.value.encode_batch(texts)
 
     # Called non-deterministic, the function isn't run again for each use of its result.
     return docs.withColumn(output, encoded.asNondeterministic()(F.col(text).cast("binary")))
@@ -173,6 +187,6 @@ def decode_texts(docs: DataFrame, ids: str = "pieces", output: str = "text", mod
 
     @F.arrow_udf(StringType())
     def texts(lists: pa.Array) -> pa.Array:
-        return table.value.decode(lists)
+        return in_parts(table.value.decode, lists)
 
     return docs.withColumn(output, texts(F.col(ids)))
