@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from wordloom.operators import counts, scoring, tokens
+from wordloom.operators import bayes, counts, scoring, tokens
 
 DOC_SCHEMA = "doc_id long, body string"
 
@@ -133,6 +133,16 @@ def test_top_k_plan_limits_before_the_shuffle(spark):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
+def test_rating_prediction_does_not_multiply_terms_by_ratings(spark):
+    docs = spark.createDataFrame([(1, 3, "a b"), (2, 8, "a c c"), (3, None, "c"), (4, None, "z"), (5, 3, "")], "doc_id long, rating int, body string")
+    predicted = bayes.predict(bayes.train(docs), docs)
+    rows = {r["doc_id"]: (r["predicted_rating"], r["score"]) for r in predicted.collect()}
+    half, c = math.log(0.5), math.log(3 / 6)  # c stands twice among the three words rated 8; there are three different words
+    assert rows == {1: (3, pytest.approx(half + 2 * math.log(2 / 5))), 2: (8, pytest.approx(half + math.log(2 / 6) + 2 * c)),
+                    3: (8, pytest.approx(half + c)), 4: (3, pytest.approx(half))}
+    assert ", rating" not in predicted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_term_frequency_needs_no_shuffle(spark):
     docs = _docs(spark, [(1, "a b"), (2, "a")])
     plan = scoring.term_frequency(docs)._jdf.queryExecution().executedPlan().toString()

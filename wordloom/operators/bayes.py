@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.text import body_terms
 from wordloom.operators.tokens import explode_runs, explode_values, with_term_runs
-from wordloom.session import checkpointed
+from wordloom.session import checkpointed, stored
 
 
 def _class_array(classes: DataFrame, label: str):
@@ -52,18 +52,16 @@ def predict(model: DataFrame, docs: DataFrame, label: str = "rating", text_col:
     """``doc_id, predicted_<label>, score`` for documents with a term: the
     class with the largest ``prior + sum(n * log_prob)``, ties to the lowest
     class. Terms outside the model's vocabulary are ignored."""
-    priors = model.where(F.col("term").isNull()).select(label, F.col("log_prob").alias("prior"))
-    rows = priors.orderBy(label).collect()
-    classes = F.array(*[F.struct(F.lit(r[label]).cast("int").alias(label), F.lit(r["prior"]).alias("prior"))
-                        for r in rows])
-    scored_docs = docs.where(F.size(body_terms(text_col)) > 0)
-    counts = explode_runs(with_term_runs(scored_docs.select(id_col, text_col), text_col), (id_col,))
-    likelihood = model.where(F.col("term").isNotNull())
-    evidence = counts.join(likelihood, "term").groupBy(id_col, label).agg(
-        F.sum(F.col("n") * F.col("log_prob")).alias("evidence"))
-    every = explode_values(scored_docs.select(id_col), classes, "k", (id_col,)).select(
-        id_col, F.col(f"k.{label}").alias(label), F.col("k.prior").alias("prior"))
-    total = every.join(evidence, [id_col, label], "left").select(
-        id_col, label, (F.col("prior") + F.coalesce("evidence", F.lit(0.0))).alias("score"))
-    best = total.groupBy(id_col).agg(F.max(F.struct(F.col("score"), (-F.col(label)).alias("neg"))).alias("b"))
-    return best.select(id_col, (-F.col("b.neg")).cast("int").alias(f"predicted_{label}"), F.col("b.score").alias("score"))
+    classes = model.where(F.col("term").isNull()).select(label, "log_prob").orderBy(label).collect()
+    # One row per term with a weight for each class, so that terms aren't multiplied by
+    # the classes. Stored, so that a common term's rows can be split among tasks.
+    weights = stored(model.where(F.col("term").isNotNull()).groupBy("term").agg(*[
+        F.sum(F.when(F.col(label) == c[label], F.col("log_prob"))).alias(f"w{k}") for k, c in enumerate(classes)]), "term-weights")
+    counts = explode_runs(with_term_runs(docs.select(id_col, text_col), text_col), (id_col,))
+    evidence = counts.join(weights, "term", "left").groupBy(id_col).agg(*[
+        F.sum(F.col("n") * F.col(f"w{k}")).alias(f"e{k}") for k in range(len(classes))])
+    best = F.array_max(F.array(*[
+        F.struct((F.lit(c["log_prob"]) + F.coalesce(f"e{k}", F.lit(0.0))).alias("score"), F.lit(-c[label]).alias("neg"))
+        for k, c in enumerate(classes)]))
+    return evidence.select(id_col, best.alias("b")).select(
+        id_col, (-F.col("b.neg")).cast("int").alias(f"predicted_{label}"), F.col("b.score").alias("score"))

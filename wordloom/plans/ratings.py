@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordloom.functions.numeric import presented
 from wordloom.operators import bayes
 from wordloom.plans.reviews import ON_LATEST, current_reviews
-from wordloom.session import fresh_path
+from wordloom.session import stored
 
 _MODEL_CTES = ON_LATEST + """,
 train AS (SELECT rid, rating FROM tokens WHERE rating IS NOT NULL AND len(tl) > 0),
@@ -42,19 +42,23 @@ SELECT doc_id, CAST(rating AS INTEGER) AS predicted_rating, round(score + 0.0, 6
 QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, rating) = 1"""
 
 
-def rating_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train on the current rated reviews, store the model, return it read back."""
-    path = fresh_path(spark, "nb-model")
-    bayes.train(current_reviews(spark, root)).write.parquet(path)
-    return spark.read.parquet(path)
+def rated_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """``doc_id, rating, body`` of the current reviews, stored for their several uses."""
+    return stored(current_reviews(spark, root).select("doc_id", "rating", "body"), "rated-reviews")
+
+
+def rating_model(docs: DataFrame) -> DataFrame:
+    """Train on the rated ones of ``docs``, store the model, return it read back."""
+    return stored(bayes.train(docs), "nb-model")
 
 
 def naive_bayes_rating_model(spark: SparkSession, root: str) -> DataFrame:
     """Class priors and per-term log likelihoods: rating, term, log_prob."""
-    return rating_model(spark, root).select("rating", "term", presented("log_prob").alias("log_prob"))
+    return rating_model(rated_reviews(spark, root)).select("rating", "term", presented("log_prob").alias("log_prob"))
 
 
 def naive_bayes_rating_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Predicted rating of every current review with a term: doc_id, predicted_rating, score."""
-    predicted = bayes.predict(rating_model(spark, root), current_reviews(spark, root))
+    docs = rated_reviews(spark, root)
+    predicted = bayes.predict(rating_model(docs), docs)
     return predicted.select("doc_id", "predicted_rating", presented("score").alias("score"))
