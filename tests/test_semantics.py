@@ -253,3 +253,23 @@ def test_a_common_terms_rows_are_split_among_tasks(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_pairs_are_counted_alike_with_and_without_a_matrix(monkeypatch):
+    import numpy as np
+    from wordloom.operators import cooccurrence
+
+    owner, term = np.array([0, 0, 0, 1, 1, 3, 3, 3]), np.array([0, 1, 3, 1, 3, 0, 2, 3])
+
+    def counted():
+        found = {}
+        for part in cooccurrence._pair_counts(owner, term, 4, 4):
+            for a, b, n in zip(*(column.tolist() for column in part)):
+                found[a, b] = found.get((a, b), 0) + n
+        return found
+
+    expected = {(0, 1): 1, (0, 3): 2, (1, 3): 2, (0, 2): 1, (2, 3): 1}
+    assert counted() == expected
+    monkeypatch.setattr(cooccurrence, "MATRIX_TERMS", 0)
+    monkeypatch.setattr(cooccurrence, "PAIRS_AT_ONCE", 2)
+    assert counted() == expected
