@@ -170,3 +170,11 @@ def test_scores_keep_terms_with_line_separators(spark, scratch):
     assert sorted(r["term"] for r in text_files.read_tf_scores(spark, os.path.join(scratch, "tf")).collect()) == sorted(terms)
     text_files.write_tsv(tf.select("term", F.col("tf").alias("idf")), os.path.join(scratch, "idf"))
     assert sorted(r["term"] for r in text_files.read_idf_scores(spark, os.path.join(scratch, "idf")).collect()) == sorted(terms)
+
+
+def test_scores_are_split_at_the_last_tabs(spark, scratch):
+    _write(os.path.join(scratch, "tf", "part-0"), b"a\tb\t-7\t0.5\n\t8\t1.0\n")
+    scores = text_files.read_tf_scores(spark, os.path.join(scratch, "tf"))
+    assert sorted(tuple(r) for r in scores.collect()) == [("", 8, 1.0), ("a\tb", -7, 0.5)]
+    # A pattern over the whole line tries every split of it, for each field again.
+    assert "regexp_extract" not in scores._jdf.queryExecution().executedPlan().toString()
