@@ -178,3 +178,14 @@ def test_scores_are_split_at_the_last_tabs(spark, scratch):
     assert sorted(tuple(r) for r in scores.collect()) == [("", 8, 1.0), ("a\tb", -7, 0.5)]
     # A pattern over the whole line tries every split of it, for each field again.
     assert "regexp_extract" not in scores._jdf.queryExecution().executedPlan().toString()
+
+
+def test_join_job_returns_what_it_keeps(spark, scratch):
+    """The stored scores are read once, not again for the returned rows."""
+    from wordloom.plans import jobs
+
+    _write(os.path.join(scratch, "tf", "part-0"), b"a\t1\t1.0\na\t2\t0.75\n")
+    _write(os.path.join(scratch, "idf", "part-0"), b"a\t2.0\n")
+    ranked = jobs.tfidf_join_job(spark, os.path.join(scratch, "tf"), os.path.join(scratch, "idf"), os.path.join(scratch, "out"))
+    assert sorted(tuple(r) for r in ranked.collect()) == [("a", 1, 2.0, 1), ("a", 2, 1.5, 2)]
+    assert "Window" not in ranked._jdf.queryExecution().executedPlan().toString()
