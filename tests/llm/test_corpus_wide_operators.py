@@ -128,3 +128,17 @@ def test_queries_on_tables(spark, tiny_root):
     assert aligned.count() == total and aligned.where("n_links != n_a + n_b - n_groups").isEmpty()
     removed = jobs.repeated_passages(spark, tiny_root)
     assert removed.count() == total and removed.where((F.col("n_removed") > 0) & (F.col("n_removed") < 200)).isEmpty()
+
+
+def test_labels_are_sent_to_the_texts(spark):
+    from wordloom.llm import toxicity
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = spark.range(9).selectExpr("id AS doc_id", "'a' AS text")
+        labelled = toxicity.with_labels(texts, spark.range(5).selectExpr("id AS doc_id", "1 AS toxic"))
+        assert labelled.count() == 5
+        assert "SortMergeJoin" not in labelled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

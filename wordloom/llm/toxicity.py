@@ -50,6 +50,8 @@ LEXICON_WORDS, LONGEST_WORD, OTHER_LETTER = 100_000, 30, -1.0
 
 # Up to so many texts, one process fits the weights faster than Spark does.
 FITTED_AT_ONCE = 20_000
+# Up to so many labels are sent to the texts, so that no text is moved for them.
+LABELS_SENT = 5_000_000
 # How words are cut to catch the other forms of a stem.
 PREFIX_BYTES = (4, 5, 6)
 # How strongly weights are drawn to zero, and how often they are improved.
@@ -280,6 +282,12 @@ def score(text: bytes, automaton: ahocorasick.Automaton, constant: float) -> flo
     return 1 / (1 + math.exp(-max(-700.0, constant + sum(found.values()))))
 
 
+def with_labels(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """``texts`` joined with their labels. Only where the labels are too many to
+    be sent to every executor are the texts shuffled."""
+    return texts.join(F.broadcast(known) if known.count() <= LABELS_SENT else known, "doc_id")
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    toxic: str = "toxic", output: str = "toxicity") -> DataFrame:
     """``docs`` with the column ``output``: how likely each whole text is toxic, 0 to 1.
@@ -291,9 +299,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     known = labels.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(toxic).cast("int").alias("toxic"))
-    # Stored, so that their size is known before the join: the texts stay in place unless the labels are many.
     known = stored(known.where("doc_id IS NOT NULL AND toxic IN (0, 1)"), "labels")
-    labelled = texts.join(known, "doc_id")
+    labelled = with_labels(texts, known)
     labelled = stored(labelled.withColumn("row", F.monotonically_increasing_id()), "labelled-texts")
     context = docs.sparkSession.sparkContext
     lexicon = common_words(labelled)
