@@ -273,3 +273,19 @@ def test_pairs_are_counted_alike_with_and_without_a_matrix(monkeypatch):
     monkeypatch.setattr(cooccurrence, "MATRIX_TERMS", 0)
     monkeypatch.setattr(cooccurrence, "PAIRS_AT_ONCE", 2)
     assert counted() == expected
+
+
+@pytest.mark.parametrize("common", [1, 3, 100])
+def test_only_terms_that_may_lead_leave_their_document(spark, monkeypatch, common):
+    monkeypatch.setattr(scoring, "COMMON_TERMS", common)
+    docs = _docs(spark, [(1, "a a b c d"), (2, "a b b c e"), (3, "a c"), (4, ""), (5, None), (6, "b a d d f")])
+    order = lambda r: (r["doc_id"], -r["weight"], r["term"])
+    best = {}
+    for r in sorted(scoring.document_weights(docs).collect(), key=order):
+        best.setdefault(r["doc_id"], []).append((r["term"], r["weight"]))
+    got = {}
+    for r in scoring.top_terms_per_document(docs, k=2).orderBy("doc_id", "rank").collect():
+        got.setdefault(r["doc_id"], []).append((r["term"], r["tfidf"]))
+    assert got == {doc: terms[:2] for doc, terms in best.items()}
+    idf = scoring.inverse_document_frequency(docs)
+    assert scoring._leading_terms(docs, idf, 2, "body", "doc_id").count() == {1: 14, 3: 12, 100: 8}[common]
