@@ -289,3 +289,12 @@ def test_only_terms_that_may_lead_leave_their_document(spark, monkeypatch, commo
     assert got == {doc: terms[:2] for doc, terms in best.items()}
     idf = scoring.inverse_document_frequency(docs)
     assert scoring._leading_terms(docs, idf, 2, "body", "doc_id").count() == {1: 14, 3: 12, 100: 8}[common]
+
+
+def test_documents_are_sorted_in_parts_of_bounded_size(spark, monkeypatch):
+    from wordloom.sources import tables
+
+    monkeypatch.setattr(tables, "SORTED_DOCUMENTS", 10)
+    docs = spark.range(400).selectExpr("id AS doc_id", "'a b' AS body").coalesce(8)
+    parts = tables.in_small_parts(docs)
+    assert parts.rdd.getNumPartitions() == 40 and parts.count() == 400
