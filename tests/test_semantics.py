@@ -298,3 +298,10 @@ def test_documents_are_sorted_in_parts_of_bounded_size(spark, monkeypatch):
     docs = spark.range(400).selectExpr("id AS doc_id", "'a b' AS body").coalesce(8)
     parts = tables.in_small_parts(docs)
     assert parts.rdd.getNumPartitions() == 40 and parts.count() == 400
+
+
+def test_known_document_frequencies_are_not_counted_again(spark):
+    docs = _docs(spark, [(1, "a b"), (2, "a")])
+    dfs = spark.createDataFrame([("a", 2), ("b", 1)], "term string, df long")
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    assert rows(scoring.tfidf_top_documents(docs, dfs=dfs)) == rows(scoring.tfidf_top_documents(docs))
